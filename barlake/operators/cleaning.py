@@ -125,16 +125,16 @@ def fill_bars(bars: DataFrame, strategy: str | None, keys: Sequence[str] = ("sym
         return bars.withColumns(
             {m: F.when(is_number(m), F.col(m)).otherwise(F.lit(0.0)) for m in MEASURES}
         )
-    means = bars.groupBy(*keys).agg(
+    means = bars.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
         *[F.avg(F.when(is_number(m), F.col(m))).alias(f"_mean_{m}") for m in MEASURES]
     )
-    cond = None
-    for k in keys:
-        term = bars[k].eqNullSafe(means[k])
-        cond = term if cond is None else cond & term
-    joined = bars.join(means, cond, "left") if keys else bars.crossJoin(means)
-    return joined.select(
-        *[bars[k] for k in keys],
-        *[bars[c] for c in bars.columns if c not in keys and c not in MEASURES],
-        *[F.when(is_number(bars[m]), bars[m]).otherwise(F.col(f"_mean_{m}")).alias(m) for m in MEASURES],
-    ).select(*bars.columns)
+    if keys:
+        cond = None
+        for i, k in enumerate(keys):
+            term = F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+            cond = term if cond is None else cond & term
+        joined = bars.join(means, cond, "left")
+    else:
+        joined = bars.crossJoin(means)
+    filled = {m: F.when(is_number(m), F.col(m)).otherwise(F.col(f"_mean_{m}")) for m in MEASURES}
+    return joined.withColumns(filled).select(*bars.columns)

@@ -5,12 +5,14 @@ A single hot series (one symbol can hold a large share of all bars) then
 becomes one task that must sort and buffer everything.  The helpers here keep
 every task bounded whatever the skew:
 
-1. ``number_rows`` gives each row its 0-based position in its series.  Rows
-   are range-partitioned on (keys, order), so Spark's sampled range bounds
-   split a hot series across many partitions.  Each partition is sorted,
-   rows are counted per (series, partition), the counts are prefix-summed
-   over partitions (a table with one row per series and partition), and the
-   offsets are joined back.  No task ever holds more than one range partition.
+1. ``number_rows`` gives each row its 0-based position in its series without
+   ever sorting a whole series in one task.  Rows are cut into blocks by a
+   monotone function of the order (by default the hour of the timestamp, so a
+   block's size is bounded by the time resolution of the bars, not by the data
+   volume).  Rows are ranked within (series, block); block sizes are counted,
+   prefix-summed per series over the small table of blocks and joined back.
+   Every step is a deterministic function of the data, so recomputation after
+   a lost executor gives the same positions.
 
 2. ``with_halo`` cuts each series into chunks of ``chunk_rows`` positions and
    copies the last ``back`` rows of each chunk into the next chunk (and the
@@ -24,6 +26,7 @@ every task bounded whatever the skew:
 
 Lags become self-joins on (keys, pos - k) where a halo is not convenient; the
 key (series, position) is unique, so hash partitioning spreads a hot series.
+Series keys must not be NULL.
 """
 
 from __future__ import annotations
@@ -33,14 +36,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK_ROWS_CONF = "barlake.series.chunkRows"
-RANGE_PARTITIONS_CONF = "barlake.series.rangePartitions"
 DEFAULT_CHUNK_ROWS = 1_000_000
 
-_PART = "_seq_part"
-_RID = "_seq_rid"
-_FIRST = "_seq_first"
+_BLOCK = "_seq_block"
+_RANK = "_seq_rank"
 _COUNT = "_seq_count"
 _OFFSET = "_seq_offset"
 CHUNK = "_seq_chunk"
@@ -53,13 +55,6 @@ def chunk_rows_of(df: DataFrame, chunk_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
 
 
-def _range_partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    conf = df.sparkSession.conf
-    return int(conf.get(RANGE_PARTITIONS_CONF, None) or conf.get("spark.sql.shuffle.partitions"))
-
-
 def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
     cond = None
     for c in cols:
@@ -68,42 +63,44 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
     return cond
 
 
+def default_block(df: DataFrame, order: Sequence[Column | str]) -> Column:
+    """Blocks for numbering: the hour of the first order column when it is a time."""
+    first = order[0] if order else None
+    if isinstance(first, str) and isinstance(df.schema[first].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_trunc("hour", F.col(first))
+    if isinstance(first, str) and isinstance(df.schema[first].dataType, T.DateType):
+        return F.col(first)
+    return F.lit(0)
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     pos_col: str = "pos",
-    partitions: int | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row within its series.
 
-    ``order`` must be a total order within a series for the numbering to be
-    reproducible; tied rows still get distinct, gap-free positions.
+    ``block`` must be non-decreasing along ``order`` (default: the hour of a
+    leading time column).  Columns outside keys and order only break exact
+    ties, so the numbering is reproducible.
     """
     keys = list(keys)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sort_cols = [*[F.col(k).asc_nulls_first() for k in keys], *order_cols]
-    n = _range_partitions(df, partitions)
-    tagged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_RID, F.monotonically_increasing_id())
-    )
-    spans = tagged.groupBy(*keys, _PART).agg(
-        F.count(F.lit(1)).alias(_COUNT), F.min(_RID).alias(_FIRST)
-    )
-    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0))).drop(_COUNT)
-    spans = spans.select(*[F.col(k).alias(f"_seq_key_{i}") for i, k in enumerate(keys)], _PART, _FIRST, _OFFSET)
-    cond = tagged[_PART] == spans[_PART]
-    for i, k in enumerate(keys):
-        cond = cond & tagged[k].eqNullSafe(spans[f"_seq_key_{i}"])
-    joined = tagged.join(spans, cond)
-    return joined.select(
-        *[tagged[c] for c in df.columns],
-        (spans[_OFFSET] + tagged[_RID] - spans[_FIRST]).alias(pos_col),
+    named = set(keys) | {c for c in order if isinstance(c, str)}
+    extra = [c for c in df.columns if c not in named]
+    ties = [F.struct(*[F.col(c) for c in extra])] if extra else []
+    blocked = df.withColumn(_BLOCK, block if block is not None else default_block(df, order))
+    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order_cols, *ties)
+    ranked = blocked.withColumn(_RANK, F.row_number().over(within) - 1)
+    sizes = blocked.groupBy(*keys, _BLOCK).agg(F.count(F.lit(1)).alias(_COUNT))
+    before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys, _BLOCK, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)
     )
+    joined = ranked.join(offsets, [*keys, _BLOCK])
+    return joined.select(*df.columns, (F.col(_OFFSET) + F.col(_RANK)).alias(pos_col))
 
 
 def with_halo(
