@@ -23,19 +23,25 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed(c: Column | str) -> Column:
-    """Text with leading and trailing whitespace removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Text with leading and trailing blanks removed."""
+    return F.trim(_col(c))
 
 
 def parse_measure(c: Column | str, float32: bool = False) -> Column:
-    """Decimal text to double; NaN text to NaN; anything else to NULL.
+    """Decimal text to double; NaN text (any case) to NaN; anything else to NULL.
 
+    A decimal number is an optional sign, digits with an optional fraction and
+    an optional exponent.  The check uses only character translation and a
+    cast: text made of digits, sign, point and exponent letters that casts to
+    a double is exactly such a number, and cheaper than a regular expression.
     ``float32=True`` rounds through a 32-bit float, as a single-precision
     store would (16777217 becomes 16777216).
     """
     text = trimmed(c)
-    number =F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")).when(
-        text.rlike(NAN_PATTERN), F.lit(float("nan"))
+    allowed = F.translate(text, "0123456789+-.eE", "") == F.lit("")
+    has_digit = F.translate(text, "0123456789", "") != text
+    number = F.when(allowed & has_digit, text.try_cast("double")).when(
+        F.lower(text) == F.lit("nan"), F.lit(float("nan"))
     )
     if float32:
         number = number.cast("float").cast("double")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barlake.functions.parsing import is_number
 from barlake.operators.sequence import number_rows, over_series
 from barlake.schemas import BAR_ORDER
+from barlake.session import materialize
 
 POS = "_dec_pos"
 
@@ -43,7 +44,7 @@ def seasonal_decompose(
     values = served.filter(is_number(column)).select(*keys, *[c for c in order if c not in keys])
     numbered = number_rows(values, keys, order, POS)
     sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_len")).filter(F.col("_len") >= 2 * m)
-    series = numbered.join(sizes, keys)
+    series = materialize(numbered.join(sizes, keys), "decomposition-series")
     x = F.col(column)
 
     def centred(frame: DataFrame, w: WindowSpec) -> DataFrame:
@@ -57,7 +58,7 @@ def seasonal_decompose(
         return frame.withColumn("trend", F.when(inside, trend))
 
     trended = over_series(series, keys, order, centred, back=h, ahead=h, pos_col=POS, positioned=True)
-    trended = trended.withColumn("_phase", F.col(POS) % m)
+    trended = materialize(trended.withColumn("_phase", F.col(POS) % m), "decomposition-trend")
     phases = trended.groupBy(*keys, "_phase").agg(F.avg(x - F.col("trend")).alias("_phase_mean"))
     centre = phases.groupBy(*keys).agg(F.avg("_phase_mean").alias("_centre"))
     seasonal = phases.join(centre, keys).select(

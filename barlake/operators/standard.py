@@ -25,13 +25,14 @@ from barlake.functions.parsing import is_number
 from barlake.operators.scan import Recurrence, linear_scan
 from barlake.operators.sequence import number_rows, over_series
 from barlake.schemas import BAR_ORDER
+from barlake.session import materialize
 
 POS = "_std_pos"
 
 
 def _counted(df: DataFrame, column: str, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split bars into the counted ones (numbered) and the rest."""
-    counted = number_rows(df.filter(is_number(column)), keys, order, POS)
+    counted = materialize(number_rows(df.filter(is_number(column)), keys, order, POS), "counted-bars")
     rest = df.filter(~is_number(column))
     return counted, rest
 
@@ -105,8 +106,11 @@ def _macd(counted: DataFrame, fast: int, slow: int, signal: int, column: str, ke
         ],
         first,
     )
-    lines = emas.withColumn("macd_line", F.col("_ema_fast") - F.col("_ema_slow")).drop(
-        "_b_fast", "_b_slow", "_ema_fast", "_ema_slow"
+    lines = materialize(
+        emas.withColumn("macd_line", F.col("_ema_fast") - F.col("_ema_slow")).drop(
+            "_b_fast", "_b_slow", "_ema_fast", "_ema_slow"
+        ),
+        "macd-lines",
     )
     # The signal is seeded with the first line value (0: both averages start at the first close).
     line0 = lines.filter(F.col(POS) == 0).select(*keys, F.col("macd_line").alias("_line0"))
@@ -148,7 +152,9 @@ def _rsi(counted: DataFrame, n: int, column: str, keys: Sequence[str], order: Se
             }
         )
 
-    moved = over_series(counted, keys, order, changes, back=1, pos_col=POS, positioned=True)
+    moved = materialize(
+        over_series(counted, keys, order, changes, back=1, pos_col=POS, positioned=True), "price-changes"
+    )
     seeds = (
         moved.filter((F.col(POS) >= 1) & (F.col(POS) <= n))
         .groupBy(*keys)
@@ -220,7 +226,7 @@ def standard_indicators(
     else:
         out = _framed(counted, sma_n, column, keys, order, ("sma",))
         out = _framed(out, band_n, column, keys, order, bands)
-    out = _rsi(out, rsi_n, column, keys, order)
+    out = materialize(_rsi(out, rsi_n, column, keys, order), "rsi")
     out = _macd(out, fast, slow, signal, column, keys)
     names = ["sma", "rsi", "macd_line", "macd_signal", "macd_histogram", *bands]
     return _with_rest(out, rest, names)

@@ -15,7 +15,7 @@ _NAN = r"^(?i)nan$"
 
 
 def _trim(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({expr})"
 
 
 def _measure(col: str) -> str:

@@ -19,7 +19,7 @@ from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, sarima_forecast
 from barlake.plans import enrich
 from barlake.schemas import BAR_COLUMNS, MEASURES
-from barlake.session import run_dir
+from barlake.session import materialize, run_dir
 from barlake.sources.sinks import archive_payloads, read_payload_archive
 from barlake.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def served(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows (latest landed version per symbol and timestamp, enriched) without a write."""
-    winners = serving.latest_landed_bars(landed(spark, tables_dir))
+    winners = materialize(serving.latest_landed_bars(landed(spark, tables_dir)), "serving-winners")
     return enrich.enrich_bars(winners, "compat").bars
 
 
@@ -172,7 +172,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def close_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regression.fit_close_regression(clean(spark, tables_dir)).metrics
+    return regression.fit_close_regression(materialize(clean(spark, tables_dir), "clean-bars")).metrics
 
 
 def next_close_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def sarima_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def close_history_with_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = serving.latest_landed_bars(landed(spark, tables_dir))
+    winners = materialize(serving.latest_landed_bars(landed(spark, tables_dir)), "serving-winners")
     return reports.history_with_forecasts(winners, arima_forecast(winners), sarima_forecast(winners))
 
 

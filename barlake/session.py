@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_dir(spark)
     # Spark writers create the folder; nothing is made on the driver's disk.
     return f"{root.rstrip('/')}/barlake-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a stage to Parquet under the shared checkpoint folder and read it back.
+
+    Used where one stage feeds several branches (an aggregate joined back, a
+    union of parts): the branches then read the written stage instead of each
+    recomputing its whole lineage, and a lost executor cannot force a long
+    recomputation.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,7 +18,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables: ``<dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cores when it yields fewer tasks than there are cores.
+
+    A table stored as a few large row groups reads in a few tasks, and the
+    per-row text parsing that follows would run on those alone.  Large tables
+    (many files and row groups) already give enough tasks and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parquet_scan(spark: SparkSession, uri: str, missing_ok: bool = True) -> DataFrame | None:
