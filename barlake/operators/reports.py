@@ -1,7 +1,7 @@
 """Report tables: period means, correlations, chart views and previews.
 
 Each report is a distributed aggregate or projection; nothing is collected.
-Correlations come from one grouped aggregate of co-moments per pair.
+Correlations come from grouped sums per series and pair.
 """
 
 from __future__ import annotations
@@ -41,29 +41,61 @@ def correlation_matrix(
 
     Pairs use the rows where both values are numbers.  r is NULL with fewer
     than two such rows or when either side is constant on them; the diagonal
-    is exactly 1 otherwise.  One aggregate computes the co-moments of all
-    unordered pairs; the matrix is mirrored afterwards.
+    is exactly 1 otherwise.
+
+    Each row is unfolded into one cell per unordered pair (an integer pair id)
+    and plain sums run per (series, pair), so partial aggregation leaves one
+    small state per series and pair before the shuffle.  Values are first
+    shifted by their series mean (a small table joined back) so the sums of
+    squares do not cancel; constancy is decided exactly from minimum and maximum.
     """
-    pairs = list(combinations_with_replacement(list(columns), 2))
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        both = is_number(x) & is_number(y)
-        xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-        aggs += [
-            F.regr_sxy(yv, xv).alias(f"_sxy{i}"),
-            F.regr_sxx(yv, xv).alias(f"_sxx{i}"),
-            F.regr_syy(yv, xv).alias(f"_syy{i}"),
-        ]
-    moments = df.groupBy(*keys).agg(*aggs)
-    cells = []
-    for i, (x, y) in enumerate(pairs):
-        sxx, syy, sxy = F.col(f"_sxx{i}"), F.col(f"_syy{i}"), F.col(f"_sxy{i}")
-        defined = (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0)) if x == y else F.when(defined, F.try_divide(sxy, F.sqrt(sxx * syy)))
-        cells.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-        if x != y:
-            cells.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("r")))
-    return moments.select(*keys, F.inline(F.array(*cells)))
+    keys = list(keys)
+    columns = list(columns)
+    pairs = list(combinations_with_replacement(columns, 2))
+    means = df.groupBy(*keys).agg(*[F.avg(F.when(is_number(c), F.col(c))).alias(f"_mean_{c}") for c in columns])
+    shifted = df.join(means, keys).select(
+        *keys,
+        *[F.when(is_number(c), F.col(c) - F.col(f"_mean_{c}")).alias(c) for c in columns],
+    )
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("pair"),
+                    F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(x)).alias("xv"),
+                    F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.col(y)).alias("yv"),
+                )
+                for i, (x, y) in enumerate(pairs)
+            ]
+        )
+    )
+    unfolded = shifted.select(*keys, cells.alias("cell")).select(*keys, "cell.*")
+    xv, yv = F.col("xv"), F.col("yv")
+    sums = unfolded.groupBy(*keys, "pair").agg(
+        F.count(xv).alias("n"),
+        F.sum(xv).alias("sx"),
+        F.sum(yv).alias("sy"),
+        F.sum(xv * xv).alias("sxx"),
+        F.sum(yv * yv).alias("syy"),
+        F.sum(xv * yv).alias("sxy"),
+        (F.min(xv) < F.max(xv)).alias("x_varies"),
+        (F.min(yv) < F.max(yv)).alias("y_varies"),
+    )
+    n = F.col("n")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    defined = (n >= 2) & F.col("x_varies") & F.col("y_varies")
+    names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
+    diagonal = F.array(*[F.lit(x == y) for x, y in pairs])
+    r = F.when(defined & diagonal[F.col("pair")], F.lit(1.0)).when(
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cxy, F.sqrt(cxx * cyy))))
+    )
+    upper = sums.select(*keys, names[F.col("pair")].alias("_names"), r.alias("r")).select(
+        *keys, "_names.x", "_names.y", "r"
+    )
+    mirrored = upper.filter(F.col("x") != F.col("y")).select(*keys, F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    return upper.unionByName(mirrored)
 
 
 # The report's chart views and the series each draws.

@@ -7,7 +7,7 @@ every task bounded whatever the skew:
 
 1. ``number_rows`` gives each row its 0-based position in its series without
    ever sorting a whole series in one task.  Rows are cut into blocks by a
-   monotone function of the order (by default the hour of the timestamp, so a
+   monotone function of the order (by default the month of the timestamp, so a
    block's size is bounded by the time resolution of the bars, not by the data
    volume).  Rows are ranked within (series, block); block sizes are counted,
    prefix-summed per series over the small table of blocks and joined back.
@@ -40,6 +40,8 @@ from pyspark.sql import types as T
 
 CHUNK_ROWS_CONF = "barlake.series.chunkRows"
 DEFAULT_CHUNK_ROWS = 1_000_000
+BLOCK_UNIT_CONF = "barlake.series.blockUnit"
+DEFAULT_BLOCK_UNIT = "month"
 
 _BLOCK = "_seq_block"
 _RANK = "_seq_rank"
@@ -64,10 +66,17 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
 
 
 def default_block(df: DataFrame, order: Sequence[Column | str]) -> Column:
-    """Blocks for numbering: the hour of the first order column when it is a time."""
+    """Blocks for numbering: the first order column truncated to a calendar unit.
+
+    The unit (``barlake.series.blockUnit``, default month) bounds a block by
+    the time resolution of the bars: one-second bars give at most about 2.7
+    million rows per symbol and month, whatever the data volume, while sparse
+    daily series still form few blocks.
+    """
     first = order[0] if order else None
+    unit = df.sparkSession.conf.get(BLOCK_UNIT_CONF, DEFAULT_BLOCK_UNIT)
     if isinstance(first, str) and isinstance(df.schema[first].dataType, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_trunc("hour", F.col(first))
+        return F.date_trunc(unit, F.col(first))
     if isinstance(first, str) and isinstance(df.schema[first].dataType, T.DateType):
         return F.col(first)
     return F.lit(0)

@@ -32,8 +32,12 @@ def pick_latest(
 
 def latest_landed_bars(landed: DataFrame) -> DataFrame:
     """Typed landed bars, one per (symbol, timestamp): latest published_at, then greatest object_name."""
-    typed = valid_bar(type_bars(landed, keep=("object_name", "published_at")))
-    return pick_latest(typed, SERVING_KEYS, ["published_at", "object_name"], [*BAR_COLUMNS])
+    return latest_typed_bars(type_bars(landed, keep=("object_name", "published_at")))
+
+
+def latest_typed_bars(typed: DataFrame) -> DataFrame:
+    """Winners among typed bars that keep their ``object_name`` and ``published_at``."""
+    return pick_latest(valid_bar(typed), SERVING_KEYS, ["published_at", "object_name"], [*BAR_COLUMNS])
 
 
 def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.parsing import is_number
@@ -91,37 +91,19 @@ def _ema_alpha(period: int) -> float:
     return 2.0 / (period + 1)
 
 
-def _macd(counted: DataFrame, fast: int, slow: int, signal: int, column: str, keys: Sequence[str]) -> DataFrame:
-    keys = list(keys)
-    a_fast, a_slow, a_signal = _ema_alpha(fast), _ema_alpha(slow), _ema_alpha(signal)
-    first = counted.filter(F.col(POS) == 0).select(*keys, F.col(column).alias("_first"))
-    steps = counted.withColumns({"_b_fast": F.col(column) * a_fast, "_b_slow": F.col(column) * a_slow})
-    emas = linear_scan(
-        steps,
-        keys,
-        POS,
-        [
-            Recurrence(1 - a_fast, "_b_fast", "_first", "_ema_fast"),
-            Recurrence(1 - a_slow, "_b_slow", "_first", "_ema_slow"),
-        ],
-        first,
-    )
-    lines = materialize(
-        emas.withColumn("macd_line", F.col("_ema_fast") - F.col("_ema_slow")).drop(
-            "_b_fast", "_b_slow", "_ema_fast", "_ema_slow"
-        ),
-        "macd-lines",
-    )
-    # The signal is seeded with the first line value (0: both averages start at the first close).
-    line0 = lines.filter(F.col(POS) == 0).select(*keys, F.col("macd_line").alias("_line0"))
-    signals = linear_scan(
-        lines.withColumn("_b_signal", F.col("macd_line") * a_signal),
-        keys,
-        POS,
-        [Recurrence(1 - a_signal, "_b_signal", "_line0", "macd_signal")],
-        line0,
-    ).drop("_b_signal")
-    return signals.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal"))
+def _with_changes(counted: DataFrame, column: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    c = F.col(column)
+
+    def changes(frame: DataFrame, w: WindowSpec) -> DataFrame:
+        change = c - F.lag(c).over(w)
+        return frame.withColumns(
+            {
+                "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
+                "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+            }
+        )
+
+    return materialize(over_series(counted, keys, order, changes, back=1, pos_col=POS, positioned=True), "price-changes")
 
 
 def macd(
@@ -135,61 +117,10 @@ def macd(
 ) -> DataFrame:
     """``macd_line``, ``macd_signal``, ``macd_histogram`` (Appel): EMAs seeded with the first value."""
     counted, rest = _counted(df, column, keys, order)
-    out = _macd(counted, fast, slow, signal, column, keys)
+    out = _recursions(counted, column, keys, None, (fast, slow, signal))
     return _with_rest(out, rest, ["macd_line", "macd_signal", "macd_histogram"])
 
 
-def _rsi(counted: DataFrame, n: int, column: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    keys = list(keys)
-    c = F.col(column)
-
-    def changes(frame: DataFrame, w: WindowSpec) -> DataFrame:
-        change = c - F.lag(c).over(w)
-        return frame.withColumns(
-            {
-                "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
-                "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
-            }
-        )
-
-    moved = materialize(
-        over_series(counted, keys, order, changes, back=1, pos_col=POS, positioned=True), "price-changes"
-    )
-    seeds = (
-        moved.filter((F.col(POS) >= 1) & (F.col(POS) <= n))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.avg("_gain").alias("_ag"), F.avg("_loss").alias("_al"))
-        .filter(F.col("_n") == n)
-        .drop("_n")
-    )
-    later = moved.filter(F.col(POS) > n).withColumns(
-        {"_scan_rel": F.col(POS) - (n + 1), "_b_gain": F.col("_gain") / n, "_b_loss": F.col("_loss") / n}
-    )
-    decay = (n - 1) / n
-    smoothed = linear_scan(
-        later,
-        keys,
-        "_scan_rel",
-        [Recurrence(decay, "_b_gain", "_ag", "_avg_gain"), Recurrence(decay, "_b_loss", "_al", "_avg_loss")],
-        seeds,
-    )
-    at_seed = moved.filter(F.col(POS) == n).join(seeds, keys).withColumnsRenamed(
-        {"_ag": "_avg_gain", "_al": "_avg_loss"}
-    )
-    nulls = {"_avg_gain": F.lit(None).cast("double"), "_avg_loss": F.lit(None).cast("double")}
-    before = moved.filter(F.col(POS) < n).withColumns(nulls)
-    cols = [*moved.columns, "_avg_gain", "_avg_loss"]
-    allrows = smoothed.select(*cols).unionByName(at_seed.select(*cols)).unionByName(before.select(*cols))
-    ag, al = F.col("_avg_gain"), F.col("_avg_loss")
-    value = (
-        F.when(ag.isNull() | al.isNull(), F.lit(None).cast("double"))
-        .when((al == 0) & (ag == 0), F.lit(None).cast("double"))
-        .when(al == 0, F.lit(100.0))
-        .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ag / al))
-    )
-    return allrows.withColumn("rsi", value).drop("_gain", "_loss", "_avg_gain", "_avg_loss")
-
-
 def rsi(
     df: DataFrame,
     n: int = 14,
@@ -199,7 +130,85 @@ def rsi(
 ) -> DataFrame:
     """Wilder's RSI: 100 with gains only, 0 with losses only, NULL when flat or before bar n."""
     counted, rest = _counted(df, column, keys, order)
-    return _with_rest(_rsi(counted, n, column, keys, order), rest, ["rsi"])
+    out = _recursions(_with_changes(counted, column, keys, order), column, keys, n, None)
+    return _with_rest(out, rest, ["rsi"])
+
+
+def _recursions(
+    moved: DataFrame,
+    column: str,
+    keys: Sequence[str],
+    rsi_n: int | None,
+    macd_periods: tuple[int, int, int] | None,
+) -> DataFrame:
+    """Wilder smoothing and the MACD averages in one chunked scan (plus one for the signal).
+
+    Wilder's averages start at bar n from the plain mean of the first n gains
+    and losses.  Run over every bar with a step of 0 up to bar n and the
+    initial state seed / r^(n + 1), the recurrence reaches exactly the seed at
+    bar n, so they share the scan of the exponential averages.
+    """
+    keys = list(keys)
+    first = moved.filter(F.col(POS) == 0).select(*keys, F.col(column).alias("_first"))
+    steps: dict[str, Column] = {}
+    recurrences: list[Recurrence] = []
+    initial = first
+    if macd_periods:
+        fast, slow, _ = macd_periods
+        a_fast, a_slow = _ema_alpha(fast), _ema_alpha(slow)
+        steps |= {"_b_fast": F.col(column) * a_fast, "_b_slow": F.col(column) * a_slow}
+        recurrences += [
+            Recurrence(1 - a_fast, "_b_fast", "_first", "_ema_fast"),
+            Recurrence(1 - a_slow, "_b_slow", "_first", "_ema_slow"),
+        ]
+    if rsi_n:
+        n = rsi_n
+        r = (n - 1) / n
+        seeds = (
+            moved.filter((F.col(POS) >= 1) & (F.col(POS) <= n))
+            .groupBy(*keys)
+            .agg(F.avg("_gain").alias("_ag"), F.avg("_loss").alias("_al"))
+        )
+        back_off = float(r ** (n + 1))
+        initial = initial.join(seeds, keys, "left").select(
+            *keys,
+            "_first",
+            F.coalesce(F.col("_ag") / back_off, F.lit(0.0)).alias("_ag0"),
+            F.coalesce(F.col("_al") / back_off, F.lit(0.0)).alias("_al0"),
+        )
+        later = F.col(POS) > n
+        steps |= {
+            "_b_gain": F.when(later, F.col("_gain") / n).otherwise(F.lit(0.0)),
+            "_b_loss": F.when(later, F.col("_loss") / n).otherwise(F.lit(0.0)),
+        }
+        recurrences += [Recurrence(r, "_b_gain", "_ag0", "_avg_gain"), Recurrence(r, "_b_loss", "_al0", "_avg_loss")]
+    scanned = linear_scan(moved.withColumns(steps), keys, POS, recurrences, initial).drop(*steps)
+    if rsi_n:
+        ag, al = F.col("_avg_gain"), F.col("_avg_loss")
+        value = (
+            F.when(F.col(POS) < rsi_n, F.lit(None).cast("double"))
+            .when((al == 0) & (ag == 0), F.lit(None).cast("double"))
+            .when(al == 0, F.lit(100.0))
+            .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ag / al))
+        )
+        scanned = scanned.withColumn("rsi", value).drop("_avg_gain", "_avg_loss")
+    if macd_periods:
+        signal = macd_periods[2]
+        a_signal = _ema_alpha(signal)
+        lines = materialize(
+            scanned.withColumn("macd_line", F.col("_ema_fast") - F.col("_ema_slow")).drop("_ema_fast", "_ema_slow"),
+            "macd-lines",
+        )
+        line0 = lines.filter(F.col(POS) == 0).select(*keys, F.col("macd_line").alias("_line0"))
+        signals = linear_scan(
+            lines.withColumn("_b_signal", F.col("macd_line") * a_signal),
+            keys,
+            POS,
+            [Recurrence(1 - a_signal, "_b_signal", "_line0", "macd_signal")],
+            line0,
+        ).drop("_b_signal")
+        scanned = signals.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal"))
+    return scanned
 
 
 def standard_indicators(
@@ -216,17 +225,38 @@ def standard_indicators(
 ) -> DataFrame:
     """sma, rsi, macd_line, macd_signal, macd_histogram, middle/upper/lower band of close.
 
-    Bars are numbered once; each stage passes every column through, so the
-    stages chain without joins.
+    Bars are numbered once; one window pass gives the framed statistics and
+    the price changes; one chunked scan gives Wilder's averages and both
+    exponential averages, and one more the MACD signal.
     """
     counted, rest = _counted(df, column, keys, order)
+    c = F.col(column)
     bands = ("middle_band", "upper_band", "lower_band")
-    if sma_n == band_n:
-        out = _framed(counted, sma_n, column, keys, order, ("sma", *bands))
-    else:
-        out = _framed(counted, sma_n, column, keys, order, ("sma",))
-        out = _framed(out, band_n, column, keys, order, bands)
-    out = materialize(_rsi(out, rsi_n, column, keys, order), "rsi")
-    out = _macd(out, fast, slow, signal, column, keys)
+
+    def frames(frame: DataFrame, w: WindowSpec) -> DataFrame:
+        def stats(n: int) -> tuple[Column, Column]:
+            frame_w = w.rowsBetween(-(n - 1), 0)
+            full = F.col(POS) >= n - 1
+            return F.when(full, F.avg(c).over(frame_w)), F.when(full, F.stddev_pop(c).over(frame_w))
+
+        sma_mean, _ = stats(sma_n)
+        band_mean, band_sigma = stats(band_n)
+        change = c - F.lag(c).over(w)
+        return frame.withColumns(
+            {
+                "sma": sma_mean,
+                "middle_band": band_mean,
+                "upper_band": band_mean + band_sigma * 2,
+                "lower_band": band_mean - band_sigma * 2,
+                "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
+                "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+            }
+        )
+
+    back = max(sma_n - 1, band_n - 1, 1)
+    moved = materialize(
+        over_series(counted, keys, order, frames, back=back, pos_col=POS, positioned=True), "framed-bars"
+    )
+    out = _recursions(moved, column, keys, rsi_n, (fast, slow, signal)).drop("_gain", "_loss")
     names = ["sma", "rsi", "macd_line", "macd_signal", "macd_histogram", *bands]
     return _with_rest(out, rest, names)

@@ -32,10 +32,19 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_bars(landed(spark, tables_dir))
 
 
+def staged_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars written once, for jobs whose operators read them in several branches."""
+    return materialize(clean(spark, tables_dir), "clean-bars")
+
+
+def staged_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest landed version per (symbol, timestamp), written once."""
+    return materialize(serving.latest_landed_bars(landed(spark, tables_dir)), "serving-winners")
+
+
 def served(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows (latest landed version per symbol and timestamp, enriched) without a write."""
-    winners = materialize(serving.latest_landed_bars(landed(spark, tables_dir)), "serving-winners")
-    return enrich.enrich_bars(winners, "compat").bars
+    return enrich.enrich_bars(staged_winners(spark, tables_dir), "compat").bars
 
 
 # --- cleaning and profiles -------------------------------------------------
@@ -90,49 +99,49 @@ def calendar_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compat_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.technical_indicators(clean(spark, tables_dir))
+    return indicators.technical_indicators(staged_clean(spark, tables_dir))
 
 
 def compat_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.moving_average(clean(spark, tables_dir), "close", 10)
+    return indicators.moving_average(staged_clean(spark, tables_dir), "close", 10)
 
 
 def compat_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.price_change(clean(spark, tables_dir))
+    return indicators.price_change(staged_clean(spark, tables_dir))
 
 
 def compat_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.volatility(clean(spark, tables_dir), "close", 10)
+    return indicators.volatility(staged_clean(spark, tables_dir), "close", 10)
 
 
 def standard_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standard.framed_statistics(clean(spark, tables_dir), 10, stats=("sma",))
+    return standard.framed_statistics(staged_clean(spark, tables_dir), 10, stats=("sma",))
 
 
 def standard_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standard.framed_statistics(clean(spark, tables_dir), 10, stats=("volatility",))
+    return standard.framed_statistics(staged_clean(spark, tables_dir), 10, stats=("volatility",))
 
 
 def standard_bollinger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standard.framed_statistics(
-        clean(spark, tables_dir), 10, stats=("middle_band", "upper_band", "lower_band")
+        staged_clean(spark, tables_dir), 10, stats=("middle_band", "upper_band", "lower_band")
     )
 
 
 def standard_rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standard.rsi(clean(spark, tables_dir), 14)
+    return standard.rsi(staged_clean(spark, tables_dir), 14)
 
 
 def standard_macd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return standard.macd(clean(spark, tables_dir), 12, 26, 9)
+    return standard.macd(staged_clean(spark, tables_dir), 12, 26, 9)
 
 
 def rsi_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rsi_zones(clean(spark, tables_dir))
+    return reports.rsi_zones(staged_clean(spark, tables_dir))
 
 
 def chronological_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.chronological_index(clean(spark, tables_dir))
+    return reports.chronological_index(staged_clean(spark, tables_dir))
 
 
 # --- reports ---------------------------------------------------------------
@@ -146,7 +155,7 @@ def yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.correlation_matrix(indicators.technical_indicators(clean(spark, tables_dir)))
+    return reports.correlation_matrix(indicators.technical_indicators(staged_clean(spark, tables_dir)))
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,25 +185,25 @@ def close_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_close_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = serving.latest_landed_bars(landed(spark, tables_dir))
+    winners = staged_winners(spark, tables_dir)
     return regression.next_close_regression(winners)
 
 
 def decompose_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = serving.latest_landed_bars(landed(spark, tables_dir))
+    winners = staged_winners(spark, tables_dir)
     return seasonal_decompose(winners, 365)
 
 
 def arima_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arima_forecast(serving.latest_landed_bars(landed(spark, tables_dir)))
+    return arima_forecast(staged_winners(spark, tables_dir))
 
 
 def sarima_close_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sarima_forecast(serving.latest_landed_bars(landed(spark, tables_dir)))
+    return sarima_forecast(staged_winners(spark, tables_dir))
 
 
 def close_history_with_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    winners = materialize(serving.latest_landed_bars(landed(spark, tables_dir)), "serving-winners")
+    winners = staged_winners(spark, tables_dir)
     return reports.history_with_forecasts(winners, arima_forecast(winners), sarima_forecast(winners))
 
 
@@ -219,7 +228,7 @@ def enrich_csv_history_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def enrich_to_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = run_dir(spark, "serving")
-    return enrich.run_enrich_serving(spark, landed(spark, tables_dir), location)
+    return enrich.run_enrich_serving(spark, landed(spark, tables_dir), location, profile_input=True)
 
 
 def revised_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

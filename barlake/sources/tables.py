@@ -7,6 +7,7 @@ scans use an explicit schema unless inference is asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.schemas import TEXT_BAR_COLUMNS
@@ -30,7 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing whole rows is deterministic without the sort a round-robin needs.
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
 
 
@@ -57,6 +59,4 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """
     reader = spark.read.option("header", True)
     reader = reader.option("inferSchema", True) if infer else reader.schema(CSV_BAR_SCHEMA)
-    from pyspark.sql import functions as F
-
     return reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
