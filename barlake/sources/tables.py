@@ -19,7 +19,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables: ``<dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -28,6 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups reads in a few tasks, and the
     per-row text parsing that follows would run on those alone.  Large tables
     (many files and row groups) already give enough tasks and are left as read.
+    Apply it after projecting the columns the next step needs: it hashes
+    every column it is given, so they all have to be read.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
