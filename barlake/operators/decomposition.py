@@ -8,8 +8,8 @@ For period m and each series of numeric values x_0, x_1, ...:
    phase means, is ``seasonal``;
 3. ``residual = x - trend - seasonal``.
 
-Series with fewer than 2m values give no rows.  The centred frame runs over
-halo chunks (look-back and look-ahead of floor(m/2) rows); phase means are a
+Series with fewer than 2m values give no rows.  The centred mean is a difference of
+running sums over halo chunks (look-back and look-ahead of about m/2 rows); phase means are a
 grouped aggregate joined back, so no series is collected into one task.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.parsing import is_number
@@ -48,16 +48,21 @@ def seasonal_decompose(
     x = F.col(column)
 
     def centred(frame: DataFrame, w: WindowSpec) -> DataFrame:
-        around = w.rowsBetween(-h, h)
+        # Differences of running sums: O(1) per row instead of a frame of m rows.
+        # The running sum restarts in each chunk partition; the halo holds the
+        # h + 1 rows before and the h rows after every owned row.
+        running = F.sum(x).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        frame = frame.withColumn("_run", running)
+        window_sum = F.lead("_run", h).over(w) - F.coalesce(F.lag("_run", h + 1).over(w), F.lit(0.0))
         inside = (F.col(POS) >= h) & (F.col(POS) <= F.col("_len") - 1 - h)
         if m % 2:
-            trend = F.avg(x).over(around)
+            trend = window_sum / m
         else:
             ends = F.lag(x, h).over(w) + F.lead(x, h).over(w)
-            trend = (F.sum(x).over(around) - ends * 0.5) / m
-        return frame.withColumn("trend", F.when(inside, trend))
+            trend = (window_sum - ends * 0.5) / m
+        return frame.withColumn("trend", F.when(inside, trend)).drop("_run")
 
-    trended = over_series(series, keys, order, centred, back=h, ahead=h, pos_col=POS, positioned=True)
+    trended = over_series(series, keys, order, centred, back=h + 1, ahead=h, pos_col=POS, positioned=True)
     trended = materialize(trended.withColumn("_phase", F.col(POS) % m), "decomposition-trend")
     phases = trended.groupBy(*keys, "_phase").agg(F.avg(x - F.col("trend")).alias("_phase_mean"))
     centre = phases.groupBy(*keys).agg(F.avg("_phase_mean").alias("_centre"))
