@@ -113,3 +113,14 @@ def test_enrich_to_serving_twice_changes_nothing(spark, small_tables, scratch_di
     assert keys == 0
     off = again.filter(F.abs(F.col("forecast") - F.col("close")) > 1e-6 * F.abs(F.col("close")) + 1e-6).count()
     assert off == 0
+
+
+def test_unpartitioned_upsert_applied_repeatedly(spark, scratch_dir):
+    schema = "symbol string, x string, r double"
+    location = f"{scratch_dir}/report"
+    first = spark.createDataFrame([("A", "open", 1.0), ("B", "open", 2.0)], schema)
+    keyed_upsert(spark, first, location, ["symbol"])
+    for value in (3.0, 4.0):
+        keyed_upsert(spark, spark.createDataFrame([("A", "close", value)], schema), location, ["symbol"])
+    got = sorted(tuple(r) for r in read_keyed_table(spark, location).collect())
+    assert got == [("A", "close", 4.0), ("B", "open", 2.0)]
