@@ -16,6 +16,7 @@ from barlake.functions.parsing import is_number
 from barlake.operators.indicators import rsi_zone, technical_indicators
 from barlake.operators.sequence import number_rows
 from barlake.schemas import BAR_COLUMNS, BAR_ORDER, COMPAT_INDICATORS, MEASURES
+from barlake.session import materialize
 
 
 def monthly_performance(bars: DataFrame, column: str = "close", keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -52,6 +53,8 @@ def correlation_matrix(
     keys = list(keys)
     columns = list(columns)
     pairs = list(combinations_with_replacement(columns, 2))
+    # The input feeds the means and the shifted values: stage its narrow projection once.
+    df = materialize(df.select(*keys, *columns), "correlation-input")
     means = df.groupBy(*keys).agg(*[F.avg(F.when(is_number(c), F.col(c))).alias(f"_mean_{c}") for c in columns])
     shifted = df.join(means, keys).select(
         *keys,
