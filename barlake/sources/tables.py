@@ -18,7 +18,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a folder of tables: ``<dir>/<name>.parquet``."""
+    """One Parquet table of a folder of tables: ``<dir>/<name>.parquet``.
+
+    Bar times are UTC, so the session time zone is pinned to UTC: parsed
+    times, calendar parts and written times then agree on every machine.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
 
 

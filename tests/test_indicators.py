@@ -161,3 +161,22 @@ def test_rsi_compat_stays_in_range(spark, small_tables):
     rsi = jobs.compat_indicators(spark, small_tables).select("rsi").filter(~F.isnan("rsi"))
     stats = rsi.agg(F.min("rsi"), F.max("rsi")).first()
     assert stats[0] >= 0 and stats[1] <= 100
+
+
+def test_hot_series_is_split_into_bounded_window_partitions(spark):
+    from barlake.operators.sequence import with_halo
+
+    hot = [("HOT", datetime(2024, 1, 1) + timedelta(seconds=i), 1.0, 1.0, 1.0, float(i % 7), 1.0) for i in range(3000)]
+    cold = [("COLD", datetime(2024, 1, 1) + timedelta(days=i), 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(30)]
+    df = spark.createDataFrame(hot + cold, CLEAN_BAR_SCHEMA)
+    numbered = number_rows(df, ["symbol"], ["timestamp"], "pos")
+    framed = with_halo(numbered, "pos", back=35, chunk_rows=400)
+    sizes = framed.groupBy("symbol", "_seq_chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 400 + 35
+    assert len([r for r in sizes if r.symbol == "HOT"]) == 8
+    spark.conf.set(CHUNK_ROWS_CONF, "400")
+    try:
+        split = as_bag(indicators.technical_indicators(df).collect())
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
+    assert split == as_bag(indicators.technical_indicators(df).collect())
