@@ -99,10 +99,24 @@ FROM clean"""
 
 
 def _mean(expr: str, rows: int, partition: str = "symbol, year(timestamp)") -> str:
-    return (
-        f"avg({expr}) OVER (PARTITION BY {partition} ORDER BY {_ORDER} "
-        f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
-    )
+    """Trailing mean; frames over 16 rows are summed in pieces of 16, oldest first."""
+    over = f"OVER (PARTITION BY {partition} ORDER BY {_ORDER} ROWS BETWEEN"
+    if rows <= 16:
+        return f"avg({expr}) {over} {rows - 1} PRECEDING AND CURRENT ROW)"
+    pieces = []
+    end = 0
+    while end > -rows:
+        start = max(end - 15, -(rows - 1))
+        pieces.append((start, end))
+        end = start - 1
+
+    def bound(k: int) -> str:
+        return "CURRENT ROW" if k == 0 else f"{-k} PRECEDING"
+
+    parts = [(f"{over} {bound(a)} AND {bound(b)})") for a, b in reversed(pieces)]
+    total = " + ".join(f"coalesce(sum({expr}) {p}, 0)" for p in parts)
+    count = " + ".join(f"count({expr}) {p}" for p in parts)
+    return f"(({total}) / nullif({count}, 0))"
 
 
 _LAG_CLOSE = f"lag(close) OVER (PARTITION BY symbol, year(timestamp) ORDER BY {_ORDER})"
