@@ -60,11 +60,11 @@ def landed_rejects(landed: DataFrame) -> DataFrame:
 
 
 def cleaning_counts(landed: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row: rows read, rows rejected and clean bars kept."""
-    read = landed.agg(F.count(F.lit(1)).alias("rows_read"))
-    rejected = landed_rejects(landed).agg(F.count(F.lit(1)).alias("rows_rejected"))
-    kept = clean.agg(F.count(F.lit(1)).alias("bars_kept"))
-    return read.crossJoin(rejected).crossJoin(kept)
+    """(count, value) rows: rows read, rows rejected and clean bars kept."""
+    read = landed.agg(F.lit("rows_read").alias("count"), F.count(F.lit(1)).alias("value"))
+    rejected = landed_rejects(landed).agg(F.lit("rows_rejected").alias("count"), F.count(F.lit(1)).alias("value"))
+    kept = clean.agg(F.lit("bars_kept").alias("count"), F.count(F.lit(1)).alias("value"))
+    return read.unionByName(rejected).unionByName(kept)
 
 
 def describe_bars(typed: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -137,6 +137,7 @@ def fill_bars(bars: DataFrame, strategy: str | None, keys: Sequence[str] = ("sym
             cond = term if cond is None else cond & term
         joined = bars.join(means, cond, "left")
     else:
-        joined = bars.crossJoin(means)
+        # One series: the single row of means joins on a constant key.
+        joined = bars.withColumn("_one", F.lit(1)).join(means.withColumn("_one", F.lit(1)), "_one", "left")
     filled = {m: F.when(is_number(m), F.col(m)).otherwise(F.col(f"_mean_{m}")) for m in MEASURES}
     return joined.withColumns(filled).select(*bars.columns)

@@ -57,14 +57,6 @@ def chunk_rows_of(df: DataFrame, chunk_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def default_block(df: DataFrame, order: Sequence[Column | str]) -> Column:
     """Blocks for numbering: the first order column truncated to a calendar unit.
 
