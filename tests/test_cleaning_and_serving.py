@@ -124,3 +124,14 @@ def test_unpartitioned_upsert_applied_repeatedly(spark, scratch_dir):
         keyed_upsert(spark, spark.createDataFrame([("A", "close", value)], schema), location, ["symbol"])
     got = sorted(tuple(r) for r in read_keyed_table(spark, location).collect())
     assert got == [("A", "close", 4.0), ("B", "open", 2.0)]
+
+
+def test_cleaning_counts_add_up(spark):
+    raw = landed(spark, [
+        ("A", "2024-01-01", "1", "o1", T0),
+        ("A", "2024-01-01", "1", "o1", T0),
+        (None, "2024-01-02", "1", "o2", T0),
+        ("A", "2024/01/03", "1", "o3", T0),
+    ])
+    counts = {r["count"]: r["value"] for r in cleaning.cleaning_counts(raw, cleaning.clean_bars(raw)).collect()}
+    assert counts == {"rows_read": 4, "rows_rejected": 2, "bars_kept": 1}
