@@ -281,3 +281,31 @@ def _correlation_sql() -> str:
 
 
 CORRELATION_MATRIX = _correlation_sql()
+
+_SERIES_PATH = '$."Time Series (60min)"'
+
+INTRADAY_DOCUMENT_STATUS = f"""WITH docs AS (
+  SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset" FROM intraday_messages
+),
+typed AS (
+  SELECT key, partition, "offset",
+    coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT' AS is_object,
+    CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT' THEN json_keys(value) END AS keys,
+    CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+         THEN json_type(value, '{_SERIES_PATH}') END AS series_type,
+    CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+         THEN json_extract(value, '{_SERIES_PATH}') END AS series
+  FROM docs
+),
+classified AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'unparsable'
+    WHEN series_type = 'OBJECT' THEN 'bars'
+    WHEN list_contains(keys, 'Note') THEN 'note'
+    WHEN list_contains(keys, 'Error Message') THEN 'error'
+    WHEN list_contains(keys, 'Information') THEN 'information'
+    ELSE 'other' END AS status
+  FROM typed
+)
+SELECT key AS symbol, partition, "offset",
+  status, CAST(CASE WHEN status = 'bars' THEN len(json_keys(series)) ELSE 0 END AS INTEGER) AS entries
+FROM classified"""

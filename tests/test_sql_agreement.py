@@ -41,6 +41,7 @@ CASES = [
     ("revisions", jobs.revised_daily_bars, sql.APPLY_BAR_REVISIONS),
     ("redeliveries", jobs.redelivered_messages, sql.MESSAGE_REDELIVERIES),
     ("correlations", jobs.indicator_correlations, sql.CORRELATION_MATRIX),
+    ("document_status", jobs.intraday_status, sql.INTRADAY_DOCUMENT_STATUS),
 ]
 
 
