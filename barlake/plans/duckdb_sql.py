@@ -309,3 +309,19 @@ classified AS (
 SELECT key AS symbol, partition, "offset",
   status, CAST(CASE WHEN status = 'bars' THEN len(json_keys(series)) ELSE 0 END AS INTEGER) AS entries
 FROM classified"""
+
+ARCHIVE_MESSAGE_PAYLOADS = """WITH messages AS (
+  SELECT topic, partition, "offset", value FROM flat_messages
+  UNION ALL SELECT topic, partition, "offset", value FROM intraday_messages
+  UNION ALL SELECT topic, partition, "offset", value FROM film_messages
+)
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value AS payload
+FROM messages WHERE value IS NOT NULL"""
+
+CSV_HISTORY_TO_LANDED = """WITH lines AS (
+  SELECT split_part(regexp_replace(file_name, '\\.csv$', ''), '_', 1) AS symbol,
+    string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM csv_lines WHERE line_no <> 1
+)
+SELECT symbol, f[1] AS timestamp, f[2] AS open, f[3] AS high, f[4] AS low, f[5] AS close, f[6] AS volume
+FROM lines WHERE len(f) >= 6"""

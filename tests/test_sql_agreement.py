@@ -42,6 +42,8 @@ CASES = [
     ("redeliveries", jobs.redelivered_messages, sql.MESSAGE_REDELIVERIES),
     ("correlations", jobs.indicator_correlations, sql.CORRELATION_MATRIX),
     ("document_status", jobs.intraday_status, sql.INTRADAY_DOCUMENT_STATUS),
+    ("payload_archive", jobs.payload_archive, sql.ARCHIVE_MESSAGE_PAYLOADS),
+    ("history_landed", jobs.history_lines_landed, sql.CSV_HISTORY_TO_LANDED),
 ]
 
 
