@@ -325,3 +325,22 @@ CSV_HISTORY_TO_LANDED = """WITH lines AS (
 )
 SELECT symbol, f[1] AS timestamp, f[2] AS open, f[3] AS high, f[4] AS low, f[5] AS close, f[6] AS volume
 FROM lines WHERE len(f) >= 6"""
+
+FILM_RATINGS = """WITH docs AS (
+  SELECT DISTINCT ON (topic, partition, "offset") "offset", value FROM film_messages
+),
+records AS (
+  SELECT "offset", json_extract_string(value, '$.Title') AS title, json_extract(value, '$.Ratings') AS ratings,
+    json_extract_string(value, '$.Response') AS response
+  FROM docs WHERE coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+),
+found AS (
+  SELECT *, CASE WHEN json_type(ratings) = 'ARRAY' THEN json_array_length(ratings) ELSE 0 END AS n
+  FROM records WHERE response IS NULL OR response <> 'False'
+)
+SELECT CAST("offset" AS BIGINT) AS "offset", title, CAST(i + 1 AS INTEGER) AS position,
+  json_extract_string(ratings, '$[' || i || '].Source') AS source,
+  json_extract_string(ratings, '$[' || i || '].Value') AS value
+FROM (SELECT "offset", title, ratings, unnest(range(CAST(n AS BIGINT))) AS i FROM found WHERE n > 0)
+UNION ALL
+SELECT CAST("offset" AS BIGINT), title, NULL, NULL, NULL FROM found WHERE n = 0"""

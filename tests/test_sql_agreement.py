@@ -44,6 +44,7 @@ CASES = [
     ("document_status", jobs.intraday_status, sql.INTRADAY_DOCUMENT_STATUS),
     ("payload_archive", jobs.payload_archive, sql.ARCHIVE_MESSAGE_PAYLOADS),
     ("history_landed", jobs.history_lines_landed, sql.CSV_HISTORY_TO_LANDED),
+    ("film_ratings", jobs.film_rating_rows, sql.FILM_RATINGS),
 ]
 
 
