@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm import bpe, content_sort, packing, warc
+from barlake.llm import bpe, content_sort, near_dedup, packing, warc
 from barlake.session import run_dir
 
 
@@ -43,3 +43,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
     return bpe.round_trip_digests(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), size=2)

@@ -184,3 +184,39 @@ class WordTable:
         ids = self.ids[ragged(lengths, self.firsts[place][inverse])]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return ids, before[np.searchsorted(starts, at)]
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+_GAPS = np.zeros(256, bool)
+_GAPS[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def blank_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII blanks: starts and ends in bytes, and each text's first word (one more at the end)."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~_GAPS[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Per text the sorted distinct hashes of its runs of `size` words, A-Z in lower case.
+
+    A text of fewer words is one run; a text without words has none.
+    """
+    starts, ends, first = blank_words(data, offsets)
+    words = SpanHasher(_LOWER[data])(starts, ends)
+    factors = _power_table(0xC2B2AE3D27D4EB4F, size + 1)[1 : size + 1]
+    runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k in range(size):
+        runs += words[k : k + len(runs)] * factors[k]
+    runs = mix(runs)
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        if b - a >= size:
+            yield np.unique(runs[a : b - size + 1])
+        else:
+            yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a)) if b > a else words[a:b]
