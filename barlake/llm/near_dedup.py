@@ -106,8 +106,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Rows that repeat a doc_id belong to one document and get equal results.
 
     Documents with equal sets are one from the start.  In each band, documents are first compared
-    with the smallest id there, which ties large groups together by few links; after that only
-    documents that are still in different groups are compared with each other.
+    with the smallest id and with one picked by hash, which ties large groups together by few links;
+    after that only documents that are still in different groups are compared with each other.
 
     Returns doc_id, n_shingles, component_id, kept.
     """
@@ -119,12 +119,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = same.where("doc_id = first").select("doc_id").distinct()
     kept = materialize(filled.join(firsts, "doc_id").select("doc_id", "bands", "signature"), "distinct-sets")
     keys = kept.select("doc_id", F.explode("bands").alias("band"))
-    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
+    other = F.min_by("doc_id", F.xxhash64("doc_id", "band"))  # another document in each band of a large group
+    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), other.alias("other"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
     crowded = materialize(keys.join(leaders, "band"), "bands")
 
     marks = kept.select("doc_id", "signature")
     likely = estimated_similarity(F.col("sign_a"), F.col("sign_b")) >= percent / 100 - SLACK
-    pairs = crowded.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = crowded.select("doc_id", F.explode(F.array("leader", "other")).alias("with")).where("doc_id <> with")
+    pairs = pairs.select(F.greatest("doc_id", "with").alias("a"), F.least("doc_id", "with").alias("b")).distinct()
     pairs = pairs.join(marks.toDF("a", "sign_a"), "a").join(marks.toDF("b", "sign_b"), "b").where(likely).select("a", "b")
     pairs = materialize(pairs, "leader-pairs")
     wanted = crowded.select("doc_id").distinct()
@@ -140,8 +142,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     a, b = (apart.toDF(*(f"{c}_{side}" for c in apart.columns)) for side in "ab")
     likely = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
     rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & likely)
-    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    rest = rest.join(pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")), (F.least("a", "b") == F.col("x")) & (F.greatest("a", "b") == F.col("y")), "left_anti")
+    rest = rest.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
+    rest = rest.join(pairs, ["a", "b"], "left_anti")
     more = materialize(confirmed(rest, texts, size, percent), "links")
     groups = components(links.unionByName(more))
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlake.llm import bpe, content_sort, near_dedup, packing, warc
+from barlake.llm import bpe, content_sort, line_dedup, near_dedup, packing, pii, repeated_bytes, toxicity, vector_search, warc
 from barlake.session import run_dir
 
 
@@ -48,3 +49,32 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), size=2)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and toxic passages."""
+    return toxicity.toxic_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: numbers of identifiers in fixed formats, and all spans."""
+    found = pii.personal_data(_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.as_text("base"), 256).alias("base_sha256"), pii.as_text("spans").alias("spans"))
+
+
+def repeated_line_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of lines, how many of them repeat an earlier document's, and a digest of the text that stays."""
+    left = line_dedup.without_repeated_blocks(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes in strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
+    left = repeated_bytes.without_repeated_strings(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 WORD = 1 << 64
 #: Unicode White_Space.
@@ -192,10 +192,23 @@ _GAPS = np.zeros(256, bool)
 _GAPS[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def blank_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between ASCII blanks: starts and ends in bytes, and each text's first word (one more at the end)."""
+_LETTERS = np.zeros(256, bool)  # a-z in either case, and every byte of characters beyond ASCII
+_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with A-Z and the capitals from U+00C0 to U+00DE in lower case."""
+    small = _LOWER[data]
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1
+    after = after[(data[after] <= 0x9E) & (data[after] != 0x97)]
+    small[after] += 0x20
+    return small
+
+
+def blank_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between ASCII blanks, or runs of letters: starts and ends in bytes, and each text's first word (one more at the end)."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_GAPS[data]
+    inside[1:-1] = _LETTERS[data] if letters else ~_GAPS[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
