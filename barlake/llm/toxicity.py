@@ -24,6 +24,8 @@ from barlake.llm.textarrays import SpanHasher, blank_words, lower, shingle_sets,
 #: Labelled documents that a model is fitted on at most, and words and stems that it keeps at most.
 SAMPLE, VOCABULARY = 50_000, 50_000
 STEM = 5
+#: Log-odds that a word must have at least: with many labels even slight leanings are beyond chance, but tell nothing.
+TELLING = 1.0
 PRIOR = 2.0
 #: Cost of a neutral word: about this part of a telling word's score, so distant words do not join.
 DRIFT = 0.1
@@ -123,7 +125,7 @@ def _learn(docs: DataFrame) -> Model:
     odds = F.log(share / (1 - share)) - float(np.log(rate / (1 - rate)))
     spread = F.sqrt(1 / (F.col("docs") + PRIOR) / (share * (1 - share)))
     scored = counts.join(stems, "stem", "left").select("key", odds.alias("odds"), (odds / spread).alias("z"))
-    rows = scored.where("abs(z) > 3").orderBy(F.abs("z").desc(), "key").limit(VOCABULARY).toPandas()
+    rows = scored.where(F.abs("z") > 3).where(F.abs("odds") > TELLING).orderBy(F.abs("z").desc(), "key").limit(VOCABULARY).toPandas()
     keys = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return Model(keys[order], rows["odds"].to_numpy(float)[order])

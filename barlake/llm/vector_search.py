@@ -22,7 +22,7 @@ from barlake.session import materialize
 SAMPLE, CENTRES = 20_000, 2048
 COLUMNS = 16
 #: Width of the test in standard errors, and share of a sample's neighbours that visited lists must hold.
-ERROR, REACH = 2.1, 0.97
+ERROR, REACH = 3.0, 0.99
 #: Vectors, and queries, of a list that one task holds at once.
 BLOCK = 4096
 
