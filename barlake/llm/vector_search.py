@@ -147,9 +147,6 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
     sizes = F.broadcast(listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))  # at most CENTRES rows
     block = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
     held = listed.join(sizes, "list").select("vec_id", "embedding", "list", block(F.col("blocks")).alias("block"))
-    queries = visits.select("vec_id", "embedding", "bound", F.explode("lists").alias("list")).join(sizes, "list")
-    queries = queries.select("vec_id", "embedding", "bound", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-
     def search(asking: pa.Table, list_rows: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asking) and len(list_rows):
@@ -162,10 +159,21 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
                 found.append((part["vec_id"].to_numpy()[q], ids[v], np.einsum("ij,ij->i", own[q], raw[v])))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "first", "score"])
 
-    by = ("list", "block")
-    hits = queries.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(search, "query_id long, first long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "first")
-    hits = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
-    each = hits.join(distinct.select(F.col("vec_id").alias("first"), "ids"), "first").select("query_id", "score", F.explode("ids").alias("vec_id"))
+    def hits(visits: DataFrame) -> DataFrame:
+        queries = visits.select("vec_id", "embedding", "bound", F.explode("lists").alias("list")).join(sizes, "list")
+        queries = queries.select("vec_id", "embedding", "bound", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        by = ("list", "block")
+        found = queries.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(search, "query_id long, first long, score double")
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "first")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+        each = found.join(distinct.select(F.col("vec_id").alias("first"), "ids"), "first").select("query_id", "score", F.explode("ids").alias("vec_id"))
+        return materialize(each.where("vec_id <> query_id"), "hits")
+
+    each = hits(visits)
+    # A query left with too few, as tests err now and then, visits all lists without a bound.
+    full = each.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"))
+    every = F.sequence(F.lit(0), F.lit(len(index.centres) - 1))
+    again = asked.join(full, "vec_id", "left_anti").select("vec_id", "embedding", every.alias("lists"), F.lit(float("inf")).alias("bound"))
+    each = each.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(hits(again))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return each.where("vec_id <> query_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
