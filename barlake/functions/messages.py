@@ -23,7 +23,7 @@ INTRADAY_ENTRY_FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"
 FLAT_BAR_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TEXT_BAR_COLUMNS])
 INTRADAY_ENTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in INTRADAY_ENTRY_FIELDS])
 INTRADAY_DOCUMENT_SCHEMA = T.StructType(
-    [T.StructField(INTRADAY_SERIES_FIELD, T.MapType(T.StringType(), INTRADAY_ENTRY_SCHEMA))]
+    [T.StructField(INTRADAY_SERIES_FIELD, T.MapType(T.StringType(), T.StringType()))]
 )
 DOCUMENT_STATUS_SCHEMA = T.StructType(
     [
@@ -41,8 +41,13 @@ def lineage_name(prefix: str, topic: str = "topic", partition: str = "partition"
 
 
 def json_keys(value: Column) -> Column:
-    """Keys of a JSON object, or NULL when the text is not a JSON object."""
-    return F.json_object_keys(value)
+    """Keys of a JSON object, or NULL when the text is not one JSON object and nothing else.
+
+    Spark's parser stops at the end of the first value, so the text is read once more as the first
+    of two array elements: text after the object, or single quotes, then break the array.
+    """
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(pair) == 2, F.json_object_keys(value))
 
 
 def is_json_object(value: Column) -> Column:
@@ -55,8 +60,12 @@ def parse_flat_bar(value: Column) -> Column:
 
 
 def parse_intraday_series(value: Column) -> Column:
-    """The 60-minute series of an intraday document as a map of entries."""
-    return F.from_json(value, INTRADAY_DOCUMENT_SCHEMA).getField(INTRADAY_SERIES_FIELD)
+    """The 60-minute series of an intraday document as a map of entries.
+
+    Each entry is parsed by itself, so a bad one leaves the others whole.
+    """
+    series = F.from_json(value, INTRADAY_DOCUMENT_SCHEMA).getField(INTRADAY_SERIES_FIELD)
+    return F.transform_values(series, lambda _, entry: F.from_json(entry, INTRADAY_ENTRY_SCHEMA))
 
 
 def bar_to_json(timestamp: Column, measures: dict[str, Column]) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions.parsing import is_number, parse_bar_time, parse_measure
 from barlake.schemas import BAR_COLUMNS, MEASURES
-from barlake.sources.tables import spread
 
 FILL_STRATEGIES = ("drop", "zeroes", "mean")
 
@@ -25,7 +24,7 @@ def type_bars(landed: DataFrame, keep: Sequence[str] = (), float32: bool = False
 
     Keeps ``symbol`` as is and the extra columns named in ``keep``.
     """
-    raw = spread(landed.select("symbol", "timestamp", *MEASURES, *keep))
+    raw = landed.select("symbol", "timestamp", *MEASURES, *keep)
     return raw.select(
         F.col("symbol"),
         parse_bar_time("timestamp").alias("timestamp"),

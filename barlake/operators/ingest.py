@@ -24,6 +24,7 @@ from barlake.functions.messages import (
     bar_to_json,
     csv_fields_plain,
     is_json_object,
+    json_keys,
     lineage_name,
     parse_flat_bar,
     parse_intraday_series,
@@ -190,7 +191,7 @@ def intraday_document_status(messages: DataFrame) -> DataFrame:
     """Classify each intraday document and count the entries of its 60-minute series."""
     msgs = distinct_messages(messages)
     doc = F.from_json(F.col("value"), DOCUMENT_STATUS_SCHEMA)
-    keys = F.json_object_keys(F.col("value"))
+    keys = json_keys(F.col("value"))
     series = doc.getField(INTRADAY_SERIES_FIELD)
 
     def has(field: str) -> Column:

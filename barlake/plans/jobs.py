@@ -20,7 +20,7 @@ from barlake.operators.forecasting import arima_forecast, sarima_forecast
 from barlake.plans import enrich
 from barlake.schemas import BAR_COLUMNS, MEASURES
 from barlake.session import materialize, run_dir
-from barlake.sources.sinks import archive_payloads, read_payload_archive
+from barlake.sources.sinks import archive_payloads, read_payload_archive, write_messages
 from barlake.sources.tables import read_table
 
 
@@ -217,7 +217,7 @@ def enrich_landed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_landed_export_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "enriched-standard-csv")
     export = enrich.run_enrich_export(spark, landed(spark, tables_dir), out, "standard")
-    return export.withColumn("timestamp", F.to_timestamp("timestamp", "yyyy/MM/dd"))
+    return export.withColumn("timestamp", F.to_timestamp("timestamp", enrich.EXPORT_TIME))
 
 
 def enrich_csv_history_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +276,10 @@ def film_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.publish_bars(clean(spark, tables_dir), "eod-bars")
+    """Publish the clean bars as messages; returns what stands in the topic's folder afterwards."""
+    topic = run_dir(spark, "eod-bars")
+    write_messages(ingest.publish_bars(clean(spark, tables_dir), "eod-bars"), topic)
+    return spark.read.parquet(topic)
 
 
 def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,22 +27,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cores when it yields fewer tasks than there are cores.
-
-    A table stored as a few large row groups reads in a few tasks, and the
-    per-row text parsing that follows would run on those alone.  Large tables
-    (many files and row groups) already give enough tasks and are left as read.
-    Apply it after projecting the columns the next step needs: it hashes
-    every column it is given, so they all have to be read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing whole rows is deterministic without the sort a round-robin needs.
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df
-
-
 def parquet_scan(spark: SparkSession, uri: str, missing_ok: bool = True) -> DataFrame | None:
     """Every top-level ``*.parquet`` object under ``uri`` (any Hadoop file system).
 
