@@ -117,7 +117,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = ["set_a", "set_b", "n_shingles"]
     same = materialize(with_group(filled.select("doc_id", "part", "best", *sets), sets, "part", "best").select("doc_id", F.col("best").alias("first")), "equal-sets")
     firsts = same.where("doc_id = first").select("doc_id").distinct()
-    kept = materialize(filled.join(firsts, "doc_id").select("doc_id", "bands", "signature"), "distinct-sets")
+    kept = materialize(filled.join(firsts, "doc_id").select("doc_id", "n_shingles", "bands", "signature"), "distinct-sets")
     keys = kept.select("doc_id", F.explode("bands").alias("band"))
     other = F.min_by("doc_id", F.xxhash64("doc_id", "band"))  # another document in each band of a large group
     leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), other.alias("other"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
@@ -138,10 +138,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tied = wanted.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     members = materialize(crowded.select("band", "doc_id").join(tied, "doc_id"), "members")
     split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = materialize(members.join(split, "band").join(marks, "doc_id"), "apart")
+    apart = materialize(members.join(split, "band").join(kept, "doc_id"), "apart")
     a, b = (apart.toDF(*(f"{c}_{side}" for c in apart.columns)) for side in "ab")
     likely = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
-    rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & likely)
+    # Sets of too unequal sizes cannot be that similar; a pair is taken in the first band that it shares.
+    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
+    first = F.array_intersect("bands_a", "bands_b")[0] == F.col("band_a")
+    rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & sizes & likely & first)
     rest = rest.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
     rest = rest.join(pairs, ["a", "b"], "left_anti")
     more = materialize(confirmed(rest, texts, size, percent), "links")
