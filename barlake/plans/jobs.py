@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import add_calendar_features
 from barlake.functions.parsing import is_number, parse_any_bar_time
 from barlake.operators import cleaning, indicators, ingest, regression, reports, serving, standard
+from barlake.operators.backtest import forecast_backtest, forecast_errors
 from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, sarima_forecast
+from barlake.operators.history import bar_history, unfilled_requests, weekly_bars
 from barlake.plans import enrich
 from barlake.schemas import BAR_COLUMNS, MEASURES
 from barlake.session import materialize, run_dir
-from barlake.sources.sinks import archive_payloads, read_payload_archive, write_messages
+from barlake.sources.requests import answers_as_messages, backfill_requests, with_answers
+from barlake.sources.sinks import archive_payloads, compact_landed, read_payload_archive, write_messages
 from barlake.sources.tables import read_table
 
 
@@ -239,18 +242,6 @@ def revised_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- messages --------------------------------------------------------------
 
-def land_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.land_flat_messages(read_table(spark, tables_dir, "flat_messages")).landed
-
-
-def land_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.land_intraday_messages(read_table(spark, tables_dir, "intraday_messages")).landed
-
-
-def replay_history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.replay_csv_lines(read_table(spark, tables_dir, "csv_lines"), 1).messages
-
-
 def history_lines_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     replayed = ingest.replay_csv_lines(read_table(spark, tables_dir, "csv_lines"), 1).messages
     landed_rows = ingest.land_flat_messages(ingest.replay_as_messages(replayed)).landed
@@ -292,6 +283,60 @@ def payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intraday_backfill(spark: SparkSession, tables_dir: str, anchor: str | None = None) -> DataFrame:
-    from barlake.sources.requests import backfill_requests
-
     return backfill_requests(read_table(spark, tables_dir, "watchlist"), anchor)
+
+
+def backfill_gaps(spark: SparkSession, tables_dir: str, anchor: str = "2024-12-31") -> DataFrame:
+    """Requested symbol-months that still have no bars, to be requested again."""
+    return unfilled_requests(intraday_backfill(spark, tables_dir, anchor), landed(spark, tables_dir))
+
+
+def fetched_intraday_documents(spark: SparkSession, tables_dir: str, anchor: str = "2024-12-31") -> DataFrame:
+    """Publish the recorded answer of each month request; returns what stands in the topic's folder afterwards."""
+    answers = read_table(spark, tables_dir, "intraday_responses")
+    answered = with_answers(intraday_backfill(spark, tables_dir, anchor), answers, ["symbol", "interval", "month"])
+    return _published(answered, "intraday-docs", "symbol")
+
+
+def fetched_film_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the recorded answer of each film request; returns what stands in the topic's folder afterwards."""
+    answers = read_table(spark, tables_dir, "film_responses")
+    answered = with_answers(read_table(spark, tables_dir, "film_requests"), answers, ["title", "year"])
+    return _published(answered, "film-docs", "title")
+
+
+def _published(answered: DataFrame, topic: str, key: str) -> DataFrame:
+    """Write the documents to the topic and the failed requests beside it."""
+    spark = answered.sparkSession
+    folder = run_dir(spark, topic)
+    write_messages(answers_as_messages(answered, topic, key), f"{folder}/messages")
+    answered.where("outcome <> 'document'").drop("body").write.parquet(f"{folder}/failed")
+    return spark.read.parquet(f"{folder}/messages")
+
+
+# --- history ---------------------------------------------------------------
+
+def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly bars of every served series."""
+    return weekly_bars(serving.latest_landed_bars(landed(spark, tables_dir)))
+
+
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each bar, so that earlier results can be reproduced."""
+    return bar_history(landed(spark, tables_dir))
+
+
+def compacted_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the landed objects into few files by symbol; returns what reads back."""
+    location = run_dir(spark, "landed-compacted")
+    compact_landed(landed(spark, tables_dir), location)
+    return spark.read.parquet(location)
+
+
+def backtested_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of held-out closes; the errors per symbol and model are written beside them."""
+    folder = run_dir(spark, "forecast-backtest")
+    forecast_backtest(staged_winners(spark, tables_dir)).write.parquet(f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
+    forecast_errors(steps).write.parquet(f"{folder}/errors")
+    return steps

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake.functions.messages import is_json_object
 from barlake.operators.serving import pick_latest
 
 
@@ -103,3 +104,23 @@ def documents_as_messages(fetched: DataFrame, topic: str) -> DataFrame:
     return fetched.filter(F.col("body").isNotNull()).select(
         F.lit(topic).alias("topic"), F.col("key"), F.col("body").alias("value")
     )
+
+
+def with_answers(requests: DataFrame, answers: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct request with its recorded answer (status, body) and what became of it, as ``outcome``.
+
+    ``document`` is a successful answer that holds one JSON object; all others are to be asked
+    again: ``no answer``, ``status <n>`` or ``not a document``.
+    """
+    outcome = (
+        F.when(F.col("status").isNull(), "no answer")
+        .when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
+        .when(is_json_object(F.col("body")), "document")
+        .otherwise("not a document")
+    )
+    return requests.distinct().join(answers.select(*keys, "status", "body"), keys, "left").withColumn("outcome", outcome)
+
+
+def answers_as_messages(answered: DataFrame, topic: str, key: str) -> DataFrame:
+    """The documents among the answers as (topic, key, value) messages."""
+    return answered.where("outcome = 'document'").select(F.lit(topic).alias("topic"), F.col(key).alias("key"), F.col("body").alias("value"))
