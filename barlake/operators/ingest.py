@@ -159,18 +159,17 @@ def replay_csv_lines(lines: DataFrame, token: int = 1) -> Replay:
     return Replay(messages, rejects)
 
 
-def replay_as_messages(replayed: DataFrame, topic: str = "eod-bars", partitions: int = 1) -> DataFrame:
-    """Give replayed lines a message envelope as a broker would on publish.
+def replay_as_messages(replayed: DataFrame, topic: str = "eod-bars") -> DataFrame:
+    """Replayed lines as messages of one topic partition, with unique offsets.
 
-    The partition is a hash of the key; the offset is a hash of (file_name,
-    line_no), standing in for broker offsets, which depend on delivery.
+    Offsets depend on how the rows are read, so write the messages before using them twice.
     """
     return replayed.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
-        F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.abs(F.xxhash64("file_name", "line_no")).alias("offset"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("published_at"),
     )
 

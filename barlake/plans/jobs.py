@@ -53,8 +53,14 @@ def served(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning and profiles -------------------------------------------------
 
 def clean_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, valid, distinct bars: the shared cleaning step."""
-    return clean(spark, tables_dir)
+    """Typed, valid, distinct bars, written with the rejected rows and the counts beside them."""
+    folder = run_dir(spark, "clean-bars")
+    raw = landed(spark, tables_dir)
+    cleaning.clean_bars(raw).write.parquet(f"{folder}/bars")
+    bars = spark.read.parquet(f"{folder}/bars")
+    cleaning.landed_rejects(raw).write.parquet(f"{folder}/rejects")
+    cleaning.cleaning_counts(raw, bars).write.parquet(f"{folder}/counts")
+    return bars
 
 
 def describe_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,9 +249,15 @@ def revised_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- messages --------------------------------------------------------------
 
 def history_lines_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    replayed = ingest.replay_csv_lines(read_table(spark, tables_dir, "csv_lines"), 1).messages
-    landed_rows = ingest.land_flat_messages(ingest.replay_as_messages(replayed)).landed
-    return landed_rows.select("symbol", "timestamp", *MEASURES)
+    """CSV history lines published as messages and landed as text bars, with the rejects of both steps beside them."""
+    folder = run_dir(spark, "history-feed")
+    replay = ingest.replay_csv_lines(read_table(spark, tables_dir, "csv_lines"), 1)
+    replay.rejects.write.parquet(f"{folder}/rejected-lines")
+    ingest.replay_as_messages(replay.messages).write.parquet(f"{folder}/messages")
+    landing = ingest.land_flat_messages(spark.read.parquet(f"{folder}/messages"), dedupe=False)
+    landing.rejects.write.parquet(f"{folder}/rejected-messages")
+    landing.landed.write.parquet(f"{folder}/landed")
+    return spark.read.parquet(f"{folder}/landed").select("symbol", "timestamp", *MEASURES)
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +271,10 @@ def intraday_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.film_records(read_table(spark, tables_dir, "film_messages")).landed
+    """Typed film records; messages that hold none are written with their reasons."""
+    landing = ingest.film_records(read_table(spark, tables_dir, "film_messages"))
+    landing.rejects.write.parquet(run_dir(spark, "rejected-films"))
+    return landing.landed
 
 
 def film_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from barlake.operators import reports
 from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, sarima_forecast
+from barlake.plans.enrich import with_estimates
+from barlake.session import materialize
 from barlake.sources.sinks import keyed_upsert, read_keyed_table
 
 # Report tables and their keys.
@@ -59,10 +61,11 @@ def refresh_reports(
     serving_table = read_keyed_table(spark, serving_location)
     if serving_table is None:
         return
-    touched = serving_table.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    symbols = symbols.select("symbol").distinct()
+    touched = materialize(with_estimates(serving_table).join(symbols, "symbol", "left_semi"), "touched-series")
     for name, table in report_tables(touched, period).items():
-        # Replace each touched symbol's rows as a whole.
-        keyed_upsert(spark, table, f"{reports_root}/{name}", ["symbol"])
+        # Replace each touched symbol's rows as a whole, also where none are left.
+        keyed_upsert(spark, table, f"{reports_root}/{name}", ["symbol"], replaces=symbols)
 
 
 def report_refresher(

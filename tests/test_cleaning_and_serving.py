@@ -124,6 +124,9 @@ def test_unpartitioned_upsert_applied_repeatedly(spark, scratch_dir):
         keyed_upsert(spark, spark.createDataFrame([("A", "close", value)], schema), location, ["symbol"])
     got = sorted(tuple(r) for r in read_keyed_table(spark, location).collect())
     assert got == [("A", "close", 4.0), ("B", "open", 2.0)]
+    # A key that has no rows any more loses its old ones.
+    keyed_upsert(spark, first.limit(0), location, ["symbol"], replaces=spark.createDataFrame([("A",)], "symbol string"))
+    assert [tuple(r) for r in read_keyed_table(spark, location).collect()] == [("B", "open", 2.0)]
 
 
 def test_cleaning_counts_add_up(spark):
