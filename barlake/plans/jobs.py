@@ -345,7 +345,7 @@ def compacted_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the landed objects into few files by symbol; returns what reads back."""
     location = run_dir(spark, "landed-compacted")
     compact_landed(landed(spark, tables_dir), location)
-    return spark.read.parquet(location)
+    return spark.read.parquet(location).withColumn("published_at", F.col("published_at").cast("timestamp"))
 
 
 def backtested_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
