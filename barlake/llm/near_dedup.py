@@ -25,10 +25,25 @@ HASHES = BANDS * ROWS
 BLOCK = 256
 #: Estimates stray from the true similarity by 0.034 in the mean; six times that is allowed.
 SLACK = 0.2
+#: Documents that share bands but no link get longer signatures, whose estimates stray by 0.0105; five times that is allowed.
+LONG_HASHES, LONG_SLACK = 2048, 0.055
+
+
+def _functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of `count` hash functions."""
+    random = np.random.default_rng(seed)
+    return random.integers(0, 1 << 32, count, dtype=np.uint32) | np.uint32(1), random.integers(0, 1 << 32, count, dtype=np.uint32)
+
+
+def _packed(low: np.ndarray) -> np.ndarray:
+    """The low bits of (mixed) minima, packed into 64-bit words."""
+    places = np.arange(0, 64, BITS, dtype=np.uint64)
+    bits = (mix(low + np.uint64(1)) & np.uint64(2**BITS - 1)).reshape(-1, len(places))
+    return (bits << places).sum(axis=1, dtype=np.uint64)
 
 
 def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    low = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     for k in range(0, len(short), BLOCK):
         hashed = short[k : k + BLOCK] * factors
@@ -42,11 +57,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(5)
-        factors = random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
-        shifts = random.integers(0, 1 << 32, HASHES, dtype=np.uint32)
-        weights = random.integers(0, 1 << 64, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-        places = np.arange(0, 64, BITS, dtype=np.uint64)
+        factors, shifts = _functions(HASHES, 5)
+        weights = np.random.default_rng(6).integers(0, 1 << 64, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
         for batch in batches:
             counts, sums, bands, packed = [], [], [], []
             for _, _, data, offsets in text_chunks(batch.column(1)):
@@ -55,8 +67,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                     sums.append((own.sum(dtype=np.uint64), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
                     low = _minima(own, factors, shifts).astype(np.uint64)
                     bands.append(mix((low.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64)))
-                    bits = (mix(low + np.uint64(1)) & np.uint64(2**BITS - 1)).reshape(-1, len(places))
-                    packed.append((bits << places).sum(axis=1, dtype=np.uint64))
+                    packed.append(_packed(low))
             none = np.array(counts) == 0
             lists = lambda rows: pa.array([None if n else r.view(np.int64) for r, n in zip(rows, none)], pa.list_(pa.int64()))
             named = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
@@ -66,13 +77,29 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
+def long_signatures(texts: DataFrame, size: int) -> DataFrame:
+    """Signatures of `LONG_HASHES` minima, as `long_signature`, for documents whose sets are not empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        functions = _functions(LONG_HASHES, 7)
+        for batch in batches:
+            packed = [
+                _packed(_minima(own, *functions).astype(np.uint64)).view(np.int64)
+                for _, _, data, offsets in text_chunks(batch.column(1))
+                for own in shingle_sets(data, offsets, size)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["doc_id", "long_signature"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, long_signature array<long>")
+
+
+def estimated_similarity(a: Column, b: Column, hashes: int = HASHES) -> Column:
     """Similarity of two signatures: share of equal bit groups, less those equal by chance."""
-    words = HASHES * BITS // 64
+    words = hashes * BITS // 64
     differ = lambda k: a[k].bitwiseXOR(b[k])
     unequal = [F.bit_count(differ(k).bitwiseOR(F.shiftrightunsigned(differ(k), 1)).bitwiseAND(F.lit(0x5555555555555555))) for k in range(words)]
     chance = 0.5**BITS
-    return (1 - reduce(Column.__add__, unequal) / F.lit(float(HASHES)) - chance) / (1 - chance)
+    return (1 - reduce(Column.__add__, unequal) / F.lit(float(hashes)) - chance) / (1 - chance)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -107,7 +134,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Documents with equal sets are one from the start.  In each band, documents are first compared
     with the smallest id and with one picked by hash, which ties large groups together by few links;
-    after that only documents that are still in different groups are compared with each other.
+    after that only documents that are still in different groups are compared with each other, by longer
+    signatures first, so that of many documents just below the threshold few pairs reach the texts.
 
     Returns doc_id, n_shingles, component_id, kept.
     """
@@ -138,9 +166,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tied = wanted.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     members = materialize(crowded.select("band", "doc_id").join(tied, "doc_id"), "members")
     split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = materialize(members.join(split, "band").join(kept, "doc_id"), "apart")
+    apart = members.join(split, "band")
+    longer = long_signatures(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), size)
+    apart = materialize(apart.join(kept.join(longer, "doc_id"), "doc_id"), "apart")
     a, b = (apart.toDF(*(f"{c}_{side}" for c in apart.columns)) for side in "ab")
     likely = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
+    likely &= estimated_similarity(F.col("long_signature_a"), F.col("long_signature_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
     # Sets of too unequal sizes cannot be that similar; a pair is taken in the first band that it shares.
     sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
     first = F.array_intersect("bands_a", "bands_b")[0] == F.col("band_a")
