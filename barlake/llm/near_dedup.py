@@ -133,8 +133,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Rows that repeat a doc_id belong to one document and get equal results.
 
     Documents with equal sets are one from the start.  In each band, documents are first compared
-    with the smallest id and with one picked by hash, which ties large groups together by few links;
-    after that only documents that are still in different groups are compared with each other, by longer
+    with the smallest id, which ties large groups together by few links; after that only documents that are still in different groups are compared with each other, by longer
     signatures first, so that of many documents just below the threshold few pairs reach the texts.
 
     Returns doc_id, n_shingles, component_id, kept.
@@ -147,14 +146,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = same.where("doc_id = first").select("doc_id").distinct()
     kept = materialize(filled.join(firsts, "doc_id").select("doc_id", "n_shingles", "bands", "signature"), "distinct-sets")
     keys = kept.select("doc_id", F.explode("bands").alias("band"))
-    other = F.min_by("doc_id", F.xxhash64("doc_id", "band"))  # another document in each band of a large group
-    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), other.alias("other"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
+    leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
     crowded = materialize(keys.join(leaders, "band"), "bands")
 
     marks = kept.select("doc_id", "signature")
     likely = estimated_similarity(F.col("sign_a"), F.col("sign_b")) >= percent / 100 - SLACK
-    pairs = crowded.select("doc_id", F.explode(F.array("leader", "other")).alias("with")).where("doc_id <> with")
-    pairs = pairs.select(F.greatest("doc_id", "with").alias("a"), F.least("doc_id", "with").alias("b")).distinct()
+    pairs = crowded.where("leader < doc_id").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     pairs = pairs.join(marks.toDF("a", "sign_a"), "a").join(marks.toDF("b", "sign_b"), "b").where(likely).select("a", "b")
     pairs = materialize(pairs, "leader-pairs")
     wanted = crowded.select("doc_id").distinct()
