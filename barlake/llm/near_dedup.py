@@ -25,7 +25,7 @@ HASHES = BANDS * ROWS
 BLOCK = 256
 #: Estimates stray from the true similarity by 0.034 in the mean; six times that is allowed.
 SLACK = 0.2
-#: Documents that share bands but no link get longer signatures, whose estimates stray by 0.0105; five times that is allowed.
+#: Documents that share a band with others get longer signatures, whose estimates stray by 0.0105; five times that is allowed.
 LONG_HASHES, LONG_SLACK = 2048, 0.055
 
 
@@ -133,8 +133,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Rows that repeat a doc_id belong to one document and get equal results.
 
     Documents with equal sets are one from the start.  In each band, documents are first compared
-    with the smallest id, which ties large groups together by few links; after that only documents that are still in different groups are compared with each other, by longer
-    signatures first, so that of many documents just below the threshold few pairs reach the texts.
+    with the smallest id, which ties large groups together by few links; after that only documents that are still in different groups are compared with each other.
+    Longer signatures go first, so that of many documents just below the threshold few pairs reach the texts.
 
     Returns doc_id, n_shingles, component_id, kept.
     """
@@ -149,13 +149,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     leaders = keys.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").drop("last")
     crowded = materialize(keys.join(leaders, "band"), "bands")
 
-    marks = kept.select("doc_id", "signature")
-    likely = estimated_similarity(F.col("sign_a"), F.col("sign_b")) >= percent / 100 - SLACK
+    wanted = crowded.select("doc_id").distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"), "candidates")
+    marks = materialize(long_signatures(texts, size), "long-signatures")
+    likely = estimated_similarity(F.col("sign_a"), F.col("sign_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
     pairs = crowded.where("leader < doc_id").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     pairs = pairs.join(marks.toDF("a", "sign_a"), "a").join(marks.toDF("b", "sign_b"), "b").where(likely).select("a", "b")
     pairs = materialize(pairs, "leader-pairs")
-    wanted = crowded.select("doc_id").distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"), "candidates")
     links = materialize(confirmed(pairs, texts, size, percent), "links")
     groups = components(links)
 
@@ -163,9 +163,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tied = wanted.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     members = materialize(crowded.select("band", "doc_id").join(tied, "doc_id"), "members")
     split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = members.join(split, "band")
-    longer = long_signatures(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), size)
-    apart = materialize(apart.join(kept.join(longer, "doc_id"), "doc_id"), "apart")
+    apart = materialize(members.join(split, "band").join(kept.join(marks, "doc_id"), "doc_id"), "apart")
     a, b = (apart.toDF(*(f"{c}_{side}" for c in apart.columns)) for side in "ab")
     likely = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
     likely &= estimated_similarity(F.col("long_signature_a"), F.col("long_signature_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
