@@ -4,6 +4,7 @@ A document's set is that of its runs of `size` words.  Minima of 192 hash functi
 which find candidates; two low bits of each minimum are kept in a signature of six longs, from which
 equal bits, corrected for chance, estimate a candidate pair's similarity before its texts are read.
 A pair at similarity 0.8 shares a band with probability 0.99994.
+Documents that share a band with others get a longer signature as well, which leaves few pairs to confirm.
 """
 
 from __future__ import annotations
