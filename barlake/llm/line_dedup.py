@@ -1,9 +1,10 @@
 """Passages of whole lines that a document shares with an earlier one, found by pairwise alignment.
 
-A line is rare if it stands once in its document.  Documents that share a rare line are aligned by
-patience diff, which needs just such lines as anchors, and blocks common to both are deleted from the later
-document.  Each document is aligned with the first holder of each of its rare lines, so a line in n
-documents leads to n - 1 alignments, not to one for each pair.
+From each line on, and back from each line, the shortest run of lines that comes to a block is looked up in all
+documents.  Every line of a common block lies in such a run that both documents have, whatever other documents
+hold its single lines.  Each document is aligned by patience diff with the first holder of each of its runs, so a run
+in n documents leads to n - 1 alignments, not to one for each pair.  Alignment keeps the order of lines and needs
+lines that stand once; the shared runs themselves go too, so blocks that moved or repeat one line are not left.
 """
 
 from __future__ import annotations
@@ -25,25 +26,38 @@ from barlake.session import materialize
 BLOCK = 100
 
 
+def shortest_runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and ends of the shortest runs of at least `BLOCK` bytes that begin, and that end, at each line."""
+    sums = np.concatenate([[0], np.cumsum(sizes)])
+    until = np.searchsorted(sums, sums[:-1] + BLOCK)
+    since = np.searchsorted(sums, sums[1:] - BLOCK, "right") - 1
+    onward, back = np.flatnonzero(until < len(sums)), np.flatnonzero(since >= 0)
+    runs = np.stack([np.concatenate([onward, since[back]]), np.concatenate([until[onward], back + 1])])
+    return tuple(np.unique(runs, axis=1))
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, sizes, rare = [], [], []
+        lines, sizes, runs, begins, stops = [], [], [], [], []
         for _, _, data, offsets in text_chunks(batch.column(1)):
             breaks = np.flatnonzero(data == 10)
             starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], breaks + 1]))
             starts = starts[starts < len(data)]
             ends = np.append(starts[1:], len(data))[: len(starts)]
             ends = ends - (data[ends - 1] == 10)
-            hashes = SpanHasher(data)(starts, ends).view(np.int64)
+            hasher = SpanHasher(data)
+            hashes = hasher(starts, ends).view(np.int64)
             first = np.searchsorted(starts, offsets)
             for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                 own, size = hashes[a:b], (ends - starts)[a:b]
-                values, counts = np.unique(own[size > 0], return_counts=True)
+                begin, stop = shortest_runs(size)
                 lines.append(own)
                 sizes.append(size)
-                rare.append(values[counts == 1])
-        columns = [batch.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in (lines, sizes, rare))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lines", "sizes", "rare"])
+                runs.append(hasher(starts[a + begin], ends[a + stop - 1]).view(np.int64))
+                begins.append(begin)
+                stops.append(stop)
+        columns = [batch.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in (lines, sizes, runs, begins, stops))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lines", "sizes", "run", "begin", "stop"])
 
 
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -99,8 +113,13 @@ def common_lines(later: list[int], sizes: list[int], earlier: list[int]) -> list
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([common_lines(*r) for r in rows], pa.list_(pa.int32()))], ["doc_id", "common"])
+        common = []
+        for later, sizes, earlier, begins, stops in zip(*(batch.column(k).to_pylist() for k in range(1, 6))):
+            depth = np.zeros(len(later) + 1, int)
+            np.add.at(depth, begins, 1)
+            np.add.at(depth, stops, -1)
+            common.append(np.union1d(np.flatnonzero(np.cumsum(depth)), common_lines(later, sizes, earlier)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.list_(pa.int32()))], ["doc_id", "common"])
 
 
 def without_repeated_blocks(docs: DataFrame) -> DataFrame:
@@ -113,16 +132,17 @@ def without_repeated_blocks(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scanned = docs.select("doc_id", "text").mapInArrow(_lines, f"doc_id {kind}, lines array<long>, sizes array<long>, rare array<long>")
+    scanned = docs.select("doc_id", "text").mapInArrow(_lines, f"doc_id {kind}, lines array<long>, sizes array<long>, run array<long>, begin array<long>, stop array<long>")
     scanned = scanned.withColumns({"same": F.sha2(F.array_join(F.transform("lines", lambda x: F.hex(x)), ","), 256), "part": slice_of(spark, "doc_id"), "best": F.col("doc_id")})
     found = materialize(with_group(materialize(scanned, "lines"), ["same"], "part", "best"), "line-groups")
     firsts = found.where("doc_id = best")
-    holders = firsts.select("doc_id", F.explode("rare").alias("line"))
-    shared = holders.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    pairs = holders.join(shared, "line").where("first < doc_id").select("doc_id", "first").distinct()
+    holders = firsts.select("doc_id", F.inline(F.arrays_zip("run", "begin", "stop")))
+    shared = holders.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    pairs = holders.join(shared, "run").where("first < doc_id")
+    pairs = pairs.groupBy("doc_id", "first").agg(F.collect_list("begin").alias("begins"), F.collect_list("stop").alias("stops"))
     earlier = firsts.select(F.col("doc_id").alias("first"), F.col("lines").alias("before")).dropDuplicates(["first"])
     both = pairs.join(firsts.select("doc_id", "lines", "sizes").dropDuplicates(["doc_id"]), "doc_id").join(earlier, "first")
-    common = both.select("doc_id", "lines", "sizes", "before").mapInArrow(_align, f"doc_id {kind}, common array<int>").where(F.size("common") > 0)
+    common = both.select("doc_id", "lines", "sizes", "before", "begins", "stops").mapInArrow(_align, f"doc_id {kind}, common array<int>").where(F.size("common") > 0)
     copies = found.where((F.col("doc_id") > F.col("best")) & (F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x) >= BLOCK))
     copies = copies.select("doc_id", F.sequence(F.lit(0), F.size("lines") - 1).alias("common"))
     gone = common.unionByName(copies).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("common"))).alias("gone"))

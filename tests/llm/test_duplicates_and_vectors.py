@@ -98,6 +98,20 @@ def test_patience_matches_rise_and_shared_blocks_go(spark):
     assert got == {0: (texts[0], 4, 0), 1: ("new\nend", 5, 3), 2: ("", 4, 4), 3: ("short", 1, 0), 4: ("short", 1, 0), 5: (None, 0, 0), 6: ("", 1, 0)}
 
 
+def test_blocks_go_whatever_documents_hold_their_lines(spark):
+    a, b, c, d = (f"{x} made-up line of about sixty bytes, two of which are a block {x}" for x in "abcd")
+    texts = [[a], [b], [c, a, b, d], ["new", a, b, "end"], [c, d], [a, b, "moved", c, a], ["x", *["same"] * 30], [*["same"] * 28, "y", "same"], [b, a]]
+    want, blocks = {}, set()
+    for k, lines in enumerate(texts):
+        runs = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1) if sum(map(len, lines[i:j])) >= 100]
+        gone = {n for i, j in runs if tuple(lines[i:j]) in blocks for n in range(i, j)}
+        blocks |= {tuple(lines[i:j]) for i, j in runs}
+        want[k] = "\n".join(x for n, x in enumerate(lines) if n not in gone)
+    assert want[3] == "new\nend" and want[5] == "moved" and want[7] == "y\nsame"
+    rows = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_blocks(rows).collect()} == want
+
+
 def test_nearest_vectors(spark):
     random_numbers = np.random.default_rng(3)
     vectors = random_numbers.normal(size=(900, 24)).astype(np.float32)
