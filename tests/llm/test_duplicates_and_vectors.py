@@ -138,3 +138,28 @@ def test_pipeline_keeps_one_clean_copy(spark, small_tables):
     source = spark.read.parquet(f"{small_tables}/documents.parquet")
     bodies = [re.sub(r"\s", "", r.text) for r in source.collect() if r.doc_id in kept]
     assert 0.5 * source.count() < len(kept) and len(set(bodies)) == len(bodies)
+
+
+def test_pipeline_handles_rows_without_an_id_of_their_own(spark, scratch_dir):
+    # Made-up texts and addresses: ids are missing or name several rows, with equal and with different texts.
+    random.seed(9)
+    own = lambda: " ".join("".join(random.choices("abcdefgh", k=6)) for _ in range(40))
+    alone, twice, copied, left, right, near = (own() for _ in range(6))
+    rows = [
+        (None, alone), (None, copied), (7, copied), (8, copied), (1, twice), (1, twice), (None, near), (5, f"{near} more"),
+        (2, f"write to someone@example.org {left}"), (2, f"{right} or to other@example.org"), (None, f"nobody@example.org {own()}"), (3, own()),
+    ]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars long")
+    want = sorted((str(k), re.sub(r"\w+@example.org", "<EMAIL>", t)) for k, t in [rows[0], rows[2], rows[4], *rows[7:]])
+    spark.createDataFrame([(3, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for stages in (corpus_pipeline.STAGES[:-1], corpus_pipeline.STAGES[1:-1]):
+        left_over = docs
+        for name, stage in stages:
+            left_over = stage(spark, left_over, scratch_dir)
+            left_over.write.parquet(f"{scratch_dir}/{len(stages)}-{name}")
+            left_over = spark.read.parquet(f"{scratch_dir}/{len(stages)}-{name}")
+        assert sorted((str(r.doc_id), r.text) for r in left_over.collect()) == want
+        assert all(r.n_chars == len(r.text) for r in left_over.collect())
+    packed = corpus_pipeline.run(spark, scratch_dir).where("start = 0")
+    assert sorted(str(r.doc_id) for r in packed.collect()) == [k for k, _ in want]
