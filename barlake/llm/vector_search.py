@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.grouping import slice_of
+from barlake.llm.grouping import slice_of, with_group
 from barlake.session import materialize
 
 #: Vectors on which centres and the number of visited lists are fitted, and centres at most.
@@ -107,7 +107,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
 
     vectors: vec_id, embedding.  Vectors that are null, zero or hold null or non-finite components take no part, nor do those
     whose length is not the most common one.  Ties go to the smaller vec_id; with fewer candidates all are returned.
-    Equal vectors are searched once: only the k + 1 smallest ids of a group can be in a result.
+    Equal vectors are searched once: only the k + 1 smallest ids of a group can be in a result.  Equal queries are
+    asked once, for k + 1 vectors, of which each leaves itself out.
 
     Returns query_id, rank, vec_id, score.
     """
@@ -117,7 +118,9 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("embedding") == common.n).dropDuplicates(["vec_id"])
-    asked = rows.where(asks)
+    asked = rows.where(asks).withColumns({"part": slice_of(spark, "vec_id"), "best": F.col("vec_id")})
+    asked = materialize(with_group(asked, ["embedding"], "part", "best").select("vec_id", "embedding", "part", F.col("best").alias("query_id")), "queries")
+    queries = asked.where("vec_id = query_id").select("vec_id", "embedding")
     least = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy("vec_id"))
     few = rows.withColumn("part", slice_of(spark, "vec_id")).withColumn("n", least("embedding", "part")).where(F.col("n") <= k + 1)
     few = few.withColumn("n", least("embedding")).where(F.col("n") <= k + 1)
@@ -142,11 +145,12 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*b.columns, pa.array(list(lists)), pa.array(near)], [*b.schema.names, "lists", "bound"])
 
     listed = materialize(distinct.select("vec_id", "embedding").mapInArrow(assign, "vec_id long, embedding array<float>, list int"), "lists")
-    visits = asked.mapInArrow(visit, "vec_id long, embedding array<float>, lists array<int>, bound double")
-    # Long lists are split into blocks, each of which all its queries visit.
-    sizes = F.broadcast(listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))  # at most CENTRES rows
+    visits = queries.mapInArrow(visit, "vec_id long, embedding array<float>, lists array<int>, bound double")
+    # A list's vectors and its queries are both split into blocks, and each block of the one meets each of the other.
+    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))  # at most CENTRES rows
     block = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
-    held = listed.join(sizes, "list").select("vec_id", "embedding", "list", block(F.col("blocks")).alias("block"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
     def search(asking: pa.Table, list_rows: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asking) and len(list_rows):
@@ -156,24 +160,33 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
                 part = asking.slice(at, 256)
                 own = _matrix(part["embedding"])
                 q, v = scan(index.ask(own), part["bound"].to_numpy(), placed)
-                found.append((part["vec_id"].to_numpy()[q], ids[v], np.einsum("ij,ij->i", own[q], raw[v])))
+                score = np.einsum("ij,ij->i", own[q], raw[v])
+                order = np.lexsort((ids[v], -score, q))
+                best = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) <= k]
+                found.append((part["vec_id"].to_numpy()[q[best]], ids[v[best]], score[best]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "first", "score"])
 
     def hits(visits: DataFrame) -> DataFrame:
-        queries = visits.select("vec_id", "embedding", "bound", F.explode("lists").alias("list")).join(sizes, "list")
-        queries = queries.select("vec_id", "embedding", "bound", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        by = ("list", "block")
-        found = queries.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(search, "query_id long, first long, score double")
-        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "first")
-        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+        """The k + 1 best vectors of each query, as array `top` of (rank, vec_id, score)."""
+        visits = materialize(visits, "visits").select("vec_id", "embedding", "bound", F.explode("lists").alias("list"))
+        sizes = F.broadcast(blocks(listed, "blocks").join(blocks(visits, "parts"), "list"))
+        asking = visits.join(sizes, "list").select("vec_id", "embedding", "bound", "list", block(F.col("parts")).alias("part"), every("blocks").alias("block"))
+        held = listed.join(sizes, "list").select("vec_id", "embedding", "list", block(F.col("blocks")).alias("block"), every("parts").alias("part"))
+        by = ("list", "block", "part")
+        found = asking.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(search, "query_id long, first long, score double")
+        best = lambda key: F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
+        found = found.withColumn("rank", best("first")).where(F.col("rank") <= k + 1).drop("rank")
         each = found.join(distinct.select(F.col("vec_id").alias("first"), "ids"), "first").select("query_id", "score", F.explode("ids").alias("vec_id"))
-        return materialize(each.where("vec_id <> query_id"), "hits")
+        each = each.withColumn("rank", best("vec_id")).where(F.col("rank") <= k + 1)
+        return materialize(each.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("top")), "hits")
 
-    each = hits(visits)
     # A query left with too few, as tests err now and then, visits all lists without a bound.
-    full = each.groupBy("query_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"))
-    every = F.sequence(F.lit(0), F.lit(len(index.centres) - 1))
-    again = asked.join(full, "vec_id", "left_anti").select("vec_id", "embedding", every.alias("lists"), F.lit(float("inf")).alias("bound"))
-    each = each.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(hits(again))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return each.where("vec_id <> query_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    full = hits(visits).where(F.size("top") > k)
+    lists = F.sequence(F.lit(0), F.lit(len(index.centres) - 1))
+    again = queries.join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    top = full.unionByName(hits(again.select("vec_id", "embedding", lists.alias("lists"), F.lit(float("inf")).alias("bound"))))
+    # Results return by query and part, so that many equal queries spread over many tasks.
+    top = asked.select("query_id", "part").distinct().join(top, "query_id")
+    others = F.slice(F.filter("top", lambda hit: hit["vec_id"] != F.col("vec_id")), 1, k)
+    each = asked.drop("embedding").join(top, ["query_id", "part"]).select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("rank", "hit"))
+    return each.select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score")

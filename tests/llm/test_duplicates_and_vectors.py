@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 import corpus_pipeline
 from barlake.llm import content_sort, grouping, line_dedup, near_dedup, repeated_bytes, vector_search
@@ -132,6 +133,30 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(frame.where("vec_id >= 900 and vec_id < 904"), frame["vec_id"] > 0).count() == 0
 
 
+def test_equal_queries_do_not_meet_in_one_task(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(900, 24)).astype(np.float32)
+    vectors[300:600] = vectors[299]
+    plain = PandasCogroupedOps.applyInArrow
+
+    def watched(self, search, schema):
+        def bounded(asking, held):
+            found = search(asking, held)
+            assert max(len(asking), len(held)) <= 128 and len(found) <= 6 * len(asking)
+            return found
+
+        return plain(self, bounded, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    monkeypatch.setattr(vector_search, "BLOCK", 64)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = vector_search.nearest(frame, frame["vec_id"] >= 0, k=5).toPandas().sort_values(["query_id", "rank"])
+    assert got["query_id"].tolist() == [k for k in range(900) for _ in range(5)]
+    scores, found = vectors.astype(float) @ vectors.astype(float).T, got["vec_id"].to_numpy().reshape(900, 5)
+    best = [[k for k in np.lexsort((np.arange(900), -scores[q].round(9))) if k != q][:5] for q in range(900)]
+    assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(found, best)]) >= 0.9
+    assert found[299].tolist() == best[299] and found[450].tolist() == best[450]
+
+
 def test_pipeline_keeps_one_clean_copy(spark, small_tables):
     pieces = corpus_pipeline.run(spark, small_tables)
     kept = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
