@@ -26,12 +26,13 @@ from barlake.llm.textarrays import WordTable, text_chunks
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most; `waiting` examples are weighed against each other."""
+    """What one sequence holds at most.  Up to `waiting` examples, of `waiting_tokens` in all, are weighed against each other."""
 
     tokens: int = 2048
     segments: int = 256
     loss_tokens: int = 2048
     waiting: int = 1024
+    waiting_tokens: int = 1_000_000
 
 
 @dataclass
@@ -108,7 +109,7 @@ class VectorPacker:
         self.examples.append(example)
         self.start[k], self.silent[k], self.end[k] = 0, silent, n_tokens
         self._demand(k)
-        while len(self.examples) >= self.limits.waiting:
+        while len(self.examples) >= self.limits.waiting or self.need[: len(self.examples), 0].sum() > self.limits.waiting_tokens:
             yield from self._close(self._fill()[0])
 
     def finish(self) -> Iterator[Piece]:
@@ -144,7 +145,8 @@ def _tokenizer(name: str):
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[k : k + 4096] for k in range(0, len(words), 4096))
+        coded = [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         return np.array([len(c) for c in coded], np.int64), np.array([i for c in coded for i in c], np.int32)
 
     special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]

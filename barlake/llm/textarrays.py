@@ -7,6 +7,7 @@ polynomial sum), and split text the way byte-level BPE vocabularies expect.
 
 from __future__ import annotations
 
+import ctypes
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -14,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 CHUNK_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
@@ -61,6 +63,17 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * back[starts])
 
 
+def release_memory() -> None:
+    """Hand memory that is no longer used back to the system.
+
+    Spark keeps Python workers for later tasks, and the C library keeps most of what a worker ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries have no such call
+    if trim:
+        trim(0)
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of texts of about `limit` bytes; null counts as empty.
 
@@ -77,6 +90,7 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
+    release_memory()
 
 
 @lru_cache(maxsize=1)
@@ -142,13 +156,25 @@ def ragged(lengths: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(firsts - (ends - lengths), lengths)
 
 
+#: Different spans of up to so many symbols have different sums; longer ones can be built that don't.
+SUMMED = 256
+
+
+def word_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words; sums modulo a power of two can agree for long words with a regular pattern, so these are hashed whole."""
+    hashes = SpanHasher(symbols)(starts, ends)
+    for k in np.flatnonzero(ends - starts > SUMMED).tolist():
+        hashes[k] = xxhash.xxh3_64_intdigest(symbols[starts[k] : ends[k]].tobytes())
+    return hashes
+
+
 class WordTable:
-    """Token ids of words seen so far, by word hash, as flat arrays; starts anew beyond `limit` words.
+    """Token ids of words seen so far, by word hash, as flat arrays; starts anew beyond `limit` bytes.
 
     Words repeat far more often than they are new, so only the new ones of a chunk are encoded.
     """
 
-    def __init__(self, encode, limit: int = 2_000_000):
+    def __init__(self, encode, limit: int = 16_000_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -162,9 +188,9 @@ class WordTable:
         starts, ends = bpe_words(points, at)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        hashes = SpanHasher(points)(starts, ends)
+        hashes = word_hashes(points, starts, ends)
         keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.keys) > self.limit:
+        if 24 * len(self.keys) + 4 * len(self.ids) > self.limit:
             self._clear()
         place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
         new = self.keys[place] != keys if len(self.keys) else np.ones(len(keys), bool)

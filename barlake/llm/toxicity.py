@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.textarrays import SpanHasher, blank_words, lower, shingle_sets, text_chunks
+from barlake.session import materialize
 
-#: Labelled documents that a model is fitted on at most, and words and stems that it keeps at most.
-SAMPLE, VOCABULARY = 50_000, 50_000
+#: Labelled documents that a model is fitted on at most.
+SAMPLE = 50_000
 STEM = 5
 #: Log-odds that a word must have at least: with many labels even slight leanings are beyond chance, but tell nothing.
 TELLING = 1.0
@@ -36,7 +37,7 @@ STEM_MARK = np.uint64(0x9E3779B97F4A7C15)
 
 def fold(key: str) -> Column:
     """0 to 4; documents of fold 0 are never learnt from."""
-    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(5))
+    return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(5))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +126,7 @@ def _learn(docs: DataFrame) -> Model:
     odds = F.log(share / (1 - share)) - float(np.log(rate / (1 - rate)))
     spread = F.sqrt(1 / (F.col("docs") + PRIOR) / (share * (1 - share)))
     scored = counts.join(stems, "stem", "left").select("key", odds.alias("odds"), (odds / spread).alias("z"))
-    rows = scored.where(F.abs("z") > 3).where(F.abs("odds") > TELLING).orderBy(F.abs("z").desc(), "key").limit(VOCABULARY).toPandas()
+    rows = scored.where(F.abs("z") > 3).where(F.abs("odds") > TELLING).toPandas()
     keys = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return Model(keys[order], rows["odds"].to_numpy(float)[order])
@@ -185,9 +186,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """
     known = labels.where((fold("doc_id") != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled-copies")
     alone = rows.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
-    rows = rows.join(F.broadcast(alone.select("doc_id")), "doc_id")
+    # Read six times below, so it is written once; at most `SAMPLE` ids are broadcast.
+    rows = materialize(rows.join(F.broadcast(alone.select("doc_id")), "doc_id"), "labelled")
     model = _learn(rows.where(fold("doc_id") < 4))
     calibration = rows.where(fold("doc_id") == 4)
     seen = _best(calibration, model, ["toxic"]).select("toxic", "n_words", "best").toPandas()

@@ -64,6 +64,27 @@ def test_packing_keeps_every_token_once_and_pads_nothing(odd_docs):
         assert own["offset"].tolist() == [0, *np.cumsum(own["length"])[:-1]]
 
 
+def test_long_words_with_a_regular_pattern_differ():
+    word = "ab"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    data = f"{word} {word.translate(str.maketrans('ab', 'ba'))}".encode()
+    points = np.frombuffer(data, np.uint8)
+    half = len(word)
+    assert len(set(textarrays.word_hashes(points, np.array([0, half + 1]), np.array([half, len(data)])).tolist())) == 2
+    table = textarrays.WordTable(lambda words: (np.array([len(w) for w in words]), np.array([ord(c) for w in words for c in w], np.int32)))
+    assert bytes(table.tokens(points, np.array([0, len(data)]))[0].astype(np.uint8)) == data
+
+
+def test_packing_holds_few_tokens_of_long_examples():
+    packer = packing.VectorPacker(packing.Limits(tokens=100, waiting_tokens=500))
+    pieces = []
+    for k in range(40):
+        pieces += packer.add(k, 450)
+        assert packer.need[: len(packer.examples), 0].sum() <= 500
+    assert sum(p.length for p in [*pieces, *packer.finish()]) == 40 * 450
+
+
 def test_packing_respects_all_limits():
     random.seed(1)
     limits = packing.Limits(tokens=100, segments=3, loss_tokens=60, waiting=16)
