@@ -12,8 +12,9 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.session import materialize
 
@@ -125,28 +126,54 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
     return patterns.where(F.col("trust") >= TRUST).groupBy("pattern").agg(F.max_by("kind", "trust").alias("kind"))
 
 
+def _scanned(docs: DataFrame) -> DataFrame:
+    """Every row's spans in fixed formats and mentions, with a number of its own, written once."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scanned = docs.select("doc_id", "text").mapInArrow(_scan, f"doc_id {kind}, base {SPANS}, mentions {MENTIONS}")
+    return materialize(scanned.withColumn("row", F.monotonically_increasing_id()), "personal-data")
+
+
+def _added(scanned: DataFrame, key: str) -> DataFrame:
+    """(key, added): the spans that trusted patterns add."""
+    mentions = scanned.select(key, F.explode("mentions").alias("m")).select(key, "m.*")
+    added = mentions.where("kind is null").drop("kind").join(trusted_patterns(mentions), "pattern")
+    return added.groupBy(key).agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+
+
+def _together(base: str, added: str) -> Column:
+    return F.array_sort(F.concat(base, F.coalesce(added, F.expr(f"cast(array() as {SPANS})"))))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per document the spans in fixed formats (`base`) and all spans (`spans`), in code points.
 
     Spans are (kind, start, end), kind an index into `KINDS`, sorted; `spans` has those of `base` and the ones that
-    trusted patterns add.  Null and empty texts have none.  Rows that repeat a doc_id share the added spans.
+    trusted patterns add.  Null and empty texts have none.  Rows that repeat a doc_id, or have none, each get their own spans.
     """
-    scanned = materialize(docs.select("doc_id", "text").mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base {SPANS}, mentions {MENTIONS}"), "personal-data")
-    mentions = scanned.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    added = mentions.where("kind is null").drop("kind").join(trusted_patterns(mentions), "pattern")
-    added = added.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
-    spans = F.array_sort(F.concat("base", F.coalesce("added", F.expr(f"cast(array() as {SPANS})"))))
-    return scanned.join(added, "doc_id", "left").select("doc_id", "base", spans.alias("spans"))
+    scanned = _scanned(docs)
+    return scanned.join(_added(scanned, "row"), "row", "left").select("doc_id", "base", _together("base", "added").alias("spans"))
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """The documents with each identifier replaced by its kind in angle brackets; other columns stay."""
-    found = personal_data(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("its spans"))
-    rows = docs.join(found, "doc_id", "left")
-    columns = docs.columns
+    """The documents with each identifier replaced by its kind in angle brackets; other columns stay.
+
+    Each doc_id names one row.  Fixed formats are covered in the pass that finds them; only texts with other
+    identifiers, which patterns may add, are shuffled.
+    """
+    added = _added(_scanned(docs), "doc_id")
+    whole = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    schema = T.StructType([*whole.schema, *T.StructType.fromDDL(f"base {SPANS}, unknown boolean")])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _scan([batch]):
+                unknown = [any(m["kind"] is None for m in mentions) for mentions in found.column("mentions").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, found.column("base"), pa.array(unknown, pa.bool_())], schema.names)
 
     @F.udf("string", useArrow=True)
     def cover(text: str | None, spans: list) -> str | None:
+        if not spans:
+            return text
         out, last = [], 0
         for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
             if start >= last:
@@ -154,8 +181,10 @@ def redacted(docs: DataFrame) -> DataFrame:
             last = max(last, end)
         return "".join([*out, text[last:]])
 
-    hidden = rows.where("`its spans` is not null").withColumn("text", cover("text", "its spans"))
-    return hidden.select(columns).unionByName(rows.where("`its spans` is null").select(columns))
+    rows = whole.mapInArrow(find, schema)
+    open_rows = rows.where("unknown").join(added, "doc_id", "left").withColumn("base", _together("base", "added")).drop("added")
+    rows = rows.where("not unknown").unionByName(open_rows)
+    return rows.withColumn("text", cover("text", "base")).select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def as_text(spans: str):

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.textarrays import SpanHasher, blank_words, lower, shingle_sets, text_chunks
-from barlake.session import materialize
+from barlake.session import staged
 
 #: Labelled documents that a model is fitted on at most.
 SAMPLE = 50_000
@@ -186,12 +186,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """
     known = labels.where((fold("doc_id") != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = materialize(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "labelled-copies")
-    alone = rows.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
-    # Read six times below, so it is written once; at most `SAMPLE` ids are broadcast.
-    rows = materialize(rows.join(F.broadcast(alone.select("doc_id")), "doc_id"), "labelled")
-    model = _learn(rows.where(fold("doc_id") < 4))
-    calibration = rows.where(fold("doc_id") == 4)
+    found = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    with staged(found, "labelled-copies") as rows:
+        alone = rows.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, sketch long").groupBy("sketch").agg(F.min("doc_id").alias("doc_id"))
+        with staged(rows.join(F.broadcast(alone.select("doc_id")), "doc_id"), "labelled") as single:  # at most `SAMPLE` ids
+            model = _learn(single.where(fold("doc_id") < 4))
+            return _calibrated(model, single.where(fold("doc_id") == 4))
+
+
+def _calibrated(model: Model, calibration: DataFrame) -> Model:
+    """The model with the extreme-value distribution of clean texts and the curve of probabilities."""
     seen = _best(calibration, model, ["toxic"]).select("toxic", "n_words", "best").toPandas()
     best, words = (seen[c][(seen["toxic"] == 0) & (seen["n_words"] > 0)].to_numpy(float) for c in ("best", "n_words"))
     if len(best) > 20:

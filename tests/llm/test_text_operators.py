@@ -139,6 +139,9 @@ def test_contexts_find_identifiers_without_a_format(spark):
     assert found[31] == found[32] == found[33] == (0, [])
     hidden = {r.doc_id: r.text for r in pii.redacted(docs).collect()}
     assert hidden[0] == "hello please call me <PHONE> soon" and hidden[30] == "please call me <PHONE> soon" and hidden[32] is None
+    # Rows that share an id, or have none, keep their own spans.
+    shared = pii.personal_data(docs.select(F.when(F.col("doc_id") < 30, 7).alias("doc_id"), "text")).collect()
+    assert sorted(len(r.spans) for r in shared) == [0, 0, 0, *[1] * 31]
 
 
 def test_segments_are_the_maximal_ones():
