@@ -107,8 +107,8 @@ def land_intraday_messages(messages: DataFrame, prefix: str = INTRADAY_PREFIX, d
     )
     docs = parsed.withColumn("_reason", doc_reason)
     entries = docs.filter(F.col("_reason").isNull()).select(
-        "key", *MESSAGE_IDENTITY, "published_at", F.explode("_series").alias("_ts", "_entry")
-    )
+        "key", *MESSAGE_IDENTITY, "published_at", F.explode("_series").alias("_item")
+    ).select("key", *MESSAGE_IDENTITY, "published_at", F.col("_item.key").alias("_ts"), F.col("_item.value").alias("_entry"))
     complete = F.lit(True)
     for field in INTRADAY_ENTRY_FIELDS:
         complete = complete & F.col("_entry").getField(field).isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import add_calendar_features
 from barlake.functions.parsing import is_number, parse_any_bar_time
 from barlake.operators import cleaning, indicators, ingest, regression, reports, serving, standard
-from barlake.operators.backtest import forecast_backtest, forecast_errors
+from barlake.operators.backtest import choose_forecast_model, forecast_backtest, forecast_errors
 from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, sarima_forecast
 from barlake.operators.history import bar_history, unfilled_requests, weekly_bars
@@ -355,3 +355,8 @@ def backtested_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = spark.read.parquet(f"{folder}/steps")
     forecast_errors(steps).write.parquet(f"{folder}/errors")
     return steps
+
+
+def forecasts_by_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's close forecast by four models, with the one that did best on held-out closes marked."""
+    return choose_forecast_model(staged_winners(spark, tables_dir))
