@@ -1,7 +1,8 @@
 """Message payload expressions: lineage names, JSON bars, CSV lines.
 
 Payloads are parsed with ``from_json`` against fixed schemas so the work stays
-in the JVM; a field declared as string receives the raw JSON text of a number.
+in the JVM.  The parser would rewrite numbers (``1.50`` as ``1.5``), so numbers are
+put in quotes first and arrive as they were written.
 """
 
 from __future__ import annotations
@@ -54,18 +55,33 @@ def is_json_object(value: Column) -> Column:
     return json_keys(value).isNotNull()
 
 
+# From the end of the last match: strings and marks without a number, then a number.
+_NEXT_NUMBER = r'''\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def quote_numbers(value: Column) -> Column:
+    """JSON text with every number as a string of the same characters; strings stay."""
+    return F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')
+
+
 def parse_flat_bar(value: Column) -> Column:
     """The six bar fields of an end-of-day message, as text."""
-    return F.from_json(value, FLAT_BAR_SCHEMA)
+    plain, exact = (F.from_json(v, FLAT_BAR_SCHEMA) for v in (value, quote_numbers(value)))
+    # Objects and arrays keep their numbers without quotes.
+    fields = [F.when(plain[c].rlike(r"^[\[{]"), plain[c]).otherwise(exact[c]).alias(c) for c in TEXT_BAR_COLUMNS]
+    return F.struct(*fields)
 
 
 def parse_intraday_series(value: Column) -> Column:
-    """The 60-minute series of an intraday document as a map of entries.
+    """The 60-minute series of an intraday document as an array of (key, value) entries.
 
-    Each entry is parsed by itself, so a bad one leaves the others whole.
+    Each entry is parsed by itself, so a bad one leaves the others whole.  Of entries with one name the last counts.
     """
-    series = F.from_json(value, INTRADAY_DOCUMENT_SCHEMA).getField(INTRADAY_SERIES_FIELD)
-    return F.transform_values(series, lambda _, entry: F.from_json(entry, INTRADAY_ENTRY_SCHEMA))
+    series = F.from_json(quote_numbers(value), INTRADAY_DOCUMENT_SCHEMA).getField(INTRADAY_SERIES_FIELD)
+    names, entries = F.map_keys(series), F.map_entries(series)
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    single = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+    return F.transform(single, lambda e: F.struct(e["key"].alias("key"), F.from_json(e["value"], INTRADAY_ENTRY_SCHEMA).alias("value")))
 
 
 def bar_to_json(timestamp: Column, measures: dict[str, Column]) -> Column:

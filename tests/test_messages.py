@@ -147,3 +147,22 @@ def test_redeliveries_by_lineage_name(spark):
     intraday = messages(spark, [("A", "{}")], topic="intraday-docs")
     got = {r.object_name: r.deliveries for r in ingest.message_redeliveries(flat, intraday).collect()}
     assert got == {"historical-data-eod-bars-0-0.parquet": 2}
+
+
+def test_numbers_land_as_they_were_written(spark):
+    bar = '{"timestamp": "a 1.50 \\" 2.0", "open": 1.50, "high":12000000.0, "low" : -1e5 ,"close":"7.10","volume":[1.50, "x"]}'
+    row = ingest.land_flat_messages(messages(spark, [("ABC", bar)])).landed.first()
+    assert (row.timestamp, row.open, row.high, row.low, row.close) == ('a 1.50 " 2.0', "1.50", "12000000.0", "-1e5", "7.10")
+    assert json.loads(row.volume) == [1.5, "x"]
+    entry = '{"1. open": 1.50, "2. high": 12000000.0, "3. low": "0.10", "4. close": 1e5, "5. volume": 7}'
+    first = entry.replace("1.50", "9.90")
+    document = f'{{"Time Series (60min)": {{"2024-01-05 11:00:00": {first}, "2024-01-05 10:00:00": {entry}, "2024-01-05 11:00:00": {entry}}}}}'
+    rows = ingest.land_intraday_messages(messages(spark, [("ABC", document)])).landed.collect()
+    assert sorted(r.timestamp[11:13] for r in rows) == ["10", "11"]
+    assert {(r.open, r.high, r.low, r.close, r.volume) for r in rows} == {("1.50", "12000000.0", "0.10", "1e5", "7")}
+
+
+def test_long_documents_without_numbers_are_read(spark):
+    entries = {f"2024-01-05 {k}": {"1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"} for k in range(5000)}
+    value = json.dumps({"Time Series (60min)": entries})
+    assert ingest.land_intraday_messages(messages(spark, [("ABC", value)])).landed.count() == 5000
