@@ -43,11 +43,11 @@ def latest_typed_bars(typed: DataFrame) -> DataFrame:
 def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     """Merge versioned restatements: the highest version per (symbol, timestamp) wins.
 
-    ``base`` bars count as version 0.  A winning revision replaces all five
+    ``base`` bars count as version 0 unless they have a version.  A winning revision replaces all five
     measures, NULLs included.  Duplicate or out-of-order deliveries give the
     same result.
     """
-    current = base.select(*BAR_COLUMNS, F.lit(0).cast("long").alias("version"))
+    current = base.select(*BAR_COLUMNS, (F.col("version") if "version" in base.columns else F.lit(0)).cast("long").alias("version"))
     restated = revisions.select(
         "symbol",
         F.col("timestamp").cast("timestamp").alias("timestamp"),

@@ -23,9 +23,11 @@ from barlake.plans import enrich
 from barlake.schemas import BAR_COLUMNS, MEASURES
 from barlake.session import materialize, run_dir
 from barlake.sources.requests import answers_as_messages, backfill_requests, with_answers
-from barlake.sources.sinks import archive_payloads, compact_landed, read_payload_archive, write_messages
+from barlake.sources.sinks import archive_payloads, compact_landed, keyed_upsert, read_keyed_table, read_payload_archive, write_messages
 from barlake.sources.tables import read_table
 
+REVISED_COLUMNS = [*BAR_COLUMNS, "version"]
+
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_bars")
@@ -236,14 +238,32 @@ def enrich_csv_history_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def enrich_to_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich and upsert into a new keyed table, which the catalog lists in namespace ``barlake``."""
     location = run_dir(spark, "serving")
-    return enrich.run_enrich_serving(spark, landed(spark, tables_dir), location, profile_input=True)
+    table = "barlake." + location.rsplit("/", 1)[-1].replace("-", "_")
+    enrich.create_serving_table(spark, table, location)
+    return enrich.run_enrich_serving(spark, landed(spark, tables_dir), location, table=table, model_path=f"{location}-model", profile_input=True)
 
 
 def revised_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = serving.latest_landed_bars(landed(spark, tables_dir))
-    revisions = read_table(spark, tables_dir, "bar_revisions")
-    return serving.apply_revisions(base, revisions)
+    """The latest landed bars as a keyed table with all revisions upserted into it."""
+    location = run_dir(spark, "daily-bars")
+    base = serving.latest_landed_bars(landed(spark, tables_dir)).withColumns({"version": F.lit(0).cast("long"), "year": F.year("timestamp")})
+    keyed_upsert(spark, base.select(*REVISED_COLUMNS, "year"), location, serving.SERVING_KEYS, ["year"])
+    upsert_revisions(spark, read_table(spark, tables_dir, "bar_revisions"), location)
+    return read_keyed_table(spark, location).select(*REVISED_COLUMNS)
+
+
+def upsert_revisions(spark: SparkSession, revisions: DataFrame, location: str) -> None:
+    """Upsert versioned revisions into the keyed daily bars at ``location``; repeated ones change nothing.
+
+    Only the years that revisions touch are read and written.
+    """
+    keys = serving.SERVING_KEYS
+    years = [r[0] for r in revisions.select(F.year("timestamp")).distinct().collect()]
+    current = read_keyed_table(spark, location).where(F.col("year").isin(years)).join(revisions.select(*keys).distinct(), keys, "left_semi")
+    changed = serving.apply_revisions(current.drop("year"), revisions).withColumn("year", F.year("timestamp"))
+    keyed_upsert(spark, changed.select(*REVISED_COLUMNS, "year"), location, keys, ["year"])
 
 
 # --- messages --------------------------------------------------------------

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from barlake.operators import cleaning, serving
+from barlake.plans import jobs
 from barlake.schemas import LANDED_BAR_SCHEMA
 from barlake.sources.sinks import keyed_upsert, read_keyed_table
 
@@ -138,3 +139,20 @@ def test_cleaning_counts_add_up(spark):
     ])
     counts = {r["count"]: r["value"] for r in cleaning.cleaning_counts(raw, cleaning.clean_bars(raw)).collect()}
     assert counts == {"rows_read": 4, "rows_rejected": 2, "bars_kept": 1}
+
+
+def test_revisions_are_upserted_into_the_keyed_table(spark, small_tables, scratch_dir):
+    table = jobs.revised_daily_bars(spark, small_tables)
+    location = f"{scratch_dir}/bars"
+    keyed_upsert(spark, table.withColumn("year", F.year("timestamp")), location, ["symbol", "timestamp"], ["year"])
+    before = as_bag(spark.read.parquet(location).collect())
+    revisions = jobs.read_table(spark, small_tables, "bar_revisions")
+    for again in (revisions, revisions.where("version = 1")):  # late first versions replace nothing
+        jobs.upsert_revisions(spark, again, location)
+        assert as_bag(spark.read.parquet(location).collect()) == before
+
+
+def test_serving_job_lists_its_table_in_the_catalog(spark, small_tables):
+    rows = jobs.enrich_to_serving(spark, small_tables).count()
+    (found,) = [t.name for t in spark.catalog.listTables("barlake") if t.name.startswith("serving")]
+    assert spark.table(f"barlake.{found}").count() == rows > 0
