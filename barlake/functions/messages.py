@@ -73,7 +73,7 @@ def parse_flat_bar(value: Column) -> Column:
 
 
 def parse_intraday_series(value: Column) -> Column:
-    """The 60-minute series of an intraday document as an array of (key, value) entries.
+    """The 60-minute series of an intraday document as a map of entries.
 
     Each entry is parsed by itself, so a bad one leaves the others whole.  Of entries with one name the last counts.
     """
@@ -81,7 +81,7 @@ def parse_intraday_series(value: Column) -> Column:
     names, entries = F.map_keys(series), F.map_entries(series)
     last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
     single = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
-    return F.transform(single, lambda e: F.struct(e["key"].alias("key"), F.from_json(e["value"], INTRADAY_ENTRY_SCHEMA).alias("value")))
+    return F.transform_values(F.map_from_entries(single), lambda _, entry: F.from_json(entry, INTRADAY_ENTRY_SCHEMA))
 
 
 def bar_to_json(timestamp: Column, measures: dict[str, Column]) -> Column:
