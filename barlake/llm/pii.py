@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake.llm.textarrays import release_memory
 from barlake.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -165,26 +166,32 @@ def redacted(docs: DataFrame) -> DataFrame:
     schema = T.StructType([*whole.schema, *T.StructType.fromDDL(f"base {SPANS}, unknown boolean")])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             for found in _scan([batch]):
                 unknown = [any(m["kind"] is None for m in mentions) for mentions in found.column("mentions").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, found.column("base"), pa.array(unknown, pa.bool_())], schema.names)
-
-    @F.udf("string", useArrow=True)
-    def cover(text: str | None, spans: list) -> str | None:
-        if not spans:
-            return text
-        out, last = [], 0
-        for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
-            if start >= last:
-                out += [text[last:start], f"<{KINDS[kind].upper()}>"]
-            last = max(last, end)
-        return "".join([*out, text[last:]])
+                spans, texts = found.column("base"), batch.column(1).to_pylist()
+                texts = [t if wait else _cover(t, own) for t, own, wait in zip(texts, spans.to_pylist(), unknown)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, batch.column(1).type), batch.column(2), spans, pa.array(unknown, pa.bool_())], schema.names)
+        release_memory()
 
     rows = whole.mapInArrow(find, schema)
-    open_rows = rows.where("unknown").join(added, "doc_id", "left").withColumn("base", _together("base", "added")).drop("added")
+    # Dealt anew, so that no task needs two Python workers at once.
+    open_rows = rows.where("unknown").repartition("doc_id").join(added, "doc_id", "left").withColumn("base", _together("base", "added")).drop("added")
+    open_rows = open_rows.withColumn("text", F.udf(_cover, "string", useArrow=True)("text", "base"))
     rows = rows.where("not unknown").unionByName(open_rows)
-    return rows.withColumn("text", cover("text", "base")).select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def _cover(text: str | None, spans: list) -> str | None:
+    """The text with every span replaced by its kind; spans are rows or dictionaries of kind, start and end."""
+    if not spans:
+        return text
+    out, last = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if span["start"] >= last:
+            out += [text[last : span["start"]], f"<{KINDS[span['kind']].upper()}>"]
+        last = max(last, span["end"])
+    return "".join([*out, text[last:]])
 
 
 def as_text(spans: str):
