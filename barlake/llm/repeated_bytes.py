@@ -135,12 +135,13 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every document without the bytes covered by a `length`-byte string that also starts anywhere else.
 
     Texts are UTF-8 bytes, null counts as empty, and strings never reach over the end of a text.  All strings are judged on the
-    input, so every copy goes, the first one too.  doc_id must be unique: rows that repeat one count as one text's.
+    input, so every copy goes, the first one too.  Rows are told apart by doc_id and a hash of their text, so doc_id may be null or
+    repeated; rows that are equal in both are copies of each other.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the remaining bytes).
     """
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
     runs = _runs(docs, length)
     often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     shared = materialize(runs.join(often, "anchor"), "shared-anchors")
@@ -163,4 +164,5 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     again = single.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window")
     wide = single.where("single").join(again, "window").select("doc_id", "first", (F.col("first") + 1).alias("end"))
     ranges = whole.unionByName(some).unionByName(wide).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    left = docs.join(ranges, "doc_id", "left").mapInArrow(_cut(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.select("doc_id.doc_id", "n_bytes", "n_removed", "n_spans", "kept")

@@ -55,6 +55,18 @@ def test_exact_duplicates(docs, texts):
     assert content_sort.exact_duplicates(docs.where("false")).count() == 0
 
 
+def test_copies_in_several_ranges_are_one_group(spark):
+    lead = "the same first words of many texts, longer than the part that places them in a range"
+    texts = ["a frequent text"] * 300 + ["a frequent\ttext "] + [f"{lead} {k % 50}" for k in range(200)]
+    rows = spark.createDataFrame([(None if k == 7 else k % 400, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = Counter((r.keep_id, r.group_size) for r in content_sort.exact_duplicates(rows).collect())
+    want = Counter({(300, 301): 301})
+    for k in range(50):
+        alike = [(301 + j) % 400 for j in range(k, 200, 50)]
+        want[min(alike), 4] += 4
+    assert got == want
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, texts, size):
     sets = {}
@@ -90,6 +102,14 @@ def test_repeated_strings(docs, texts, monkeypatch, block):
     assert got == want
 
 
+def test_repeated_strings_of_rows_without_an_id_of_their_own(spark):
+    long, other = "".join(random.Random(1).choices("abcdefgh", k=699)), "".join(random.Random(2).choices("abcdefgh", k=500))
+    rows = [(1, long), (1, "short"), (None, long), (None, None), (2, other), (3, "twice" * 50 + other[:150]), (3, other[300:])]
+    left = repeated_bytes.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in left.collect())
+    assert got == Counter([(1, 699, 699, 1), (1, 5, 0, 0), (None, 699, 699, 1), (None, 0, 0, 0), (2, 500, 200, 1), (3, 400, 250, 1), (3, 200, 200, 1)])
+
+
 def test_patience_matches_rise_and_shared_blocks_go(spark):
     assert line_dedup.patience([1, 2, 3, 9, 4, 5], [0, 2, 3, 4, 7, 5]) == [(1, 1), (2, 2), (4, 3), (5, 5)]
     long = [f"{c} line that is long enough to count as a passage of its own {c}" for c in "abcdefg"]
