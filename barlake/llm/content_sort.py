@@ -31,14 +31,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
-    body = F.translate(F.coalesce("text", F.lit("")), IGNORED, "")
-    rows = docs.select(
-        "doc_id", F.struct(-F.char_length(F.coalesce("text", F.lit(""))).alias("longer"), F.col("doc_id").alias("id")).alias("own"), body.alias("body")
-    )
-    place = F.concat(F.substring("body", 1, LEAD), F.lit("\t"), _digits(F.xxhash64("body")))
-    rows = rows.withColumn("place", place).withColumn("key", F.concat("place", _digits(F.xxhash64("doc_id"))))
-    splitters = _splitters(rows)
-    rows = rows.withColumn("range", _range_of("key", splitters))
+    splitters = _splitters(docs)
+    rows = _placed(docs).withColumn("range", _range_of("key", splitters))
     cuts = _texts(splitters)
     holds = lambda cut: F.coalesce(F.startswith(F.get(cuts, cut), F.col("place")), F.lit(False))
     at_cut = holds(F.col("range") - 1) | holds(F.col("range"))
@@ -59,15 +53,24 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """The normalised texts (body) with their place in the order of texts, and that of the row (key)."""
+    text = F.coalesce("text", F.lit(""))
+    own = F.struct(-F.char_length(text).alias("longer"), F.col("doc_id").alias("id"))
+    rows = docs.select("doc_id", own.alias("own"), F.translate(text, IGNORED, "").alias("body"))
+    place = F.concat(F.substring("body", 1, LEAD), F.lit("\t"), _digits(F.xxhash64("body")))
+    return rows.withColumn("place", place).withColumn("key", F.concat("place", _digits(F.xxhash64("doc_id"))))
+
+
 def _digits(number: Column) -> Column:
     return F.lpad(F.hex(number), 16, "0")
 
 
-def _splitters(rows: DataFrame) -> list[str]:
+def _splitters(docs: DataFrame) -> list[str]:
     """Rising keys that part the rows into about equal ranges, one fewer than shuffles have partitions."""
-    parts = slices(rows.sparkSession)
-    share = min(1.0, SAMPLED * parts / max(rows.count(), 1))
-    ranked = rows.sample(share, seed=1).select("key", F.row_number().over(Window.orderBy("key")).alias("at"))
+    parts = slices(docs.sparkSession)
+    share = min(1.0, SAMPLED * parts / max(docs.count(), 1))
+    ranked = _placed(docs.sample(share, seed=1)).select("key", F.row_number().over(Window.orderBy("key")).alias("at"))
     return sorted({r.key for r in ranked.where(F.col("at") % SAMPLED == 0).select("key").collect()})
 
 
