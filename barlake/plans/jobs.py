@@ -19,6 +19,7 @@ from barlake.operators.backtest import choose_forecast_model, forecast_backtest,
 from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, sarima_forecast
 from barlake.operators.history import bar_history, unfilled_requests, weekly_bars
+from barlake.operators.signals import signal_trades, total_gains
 from barlake.plans import enrich
 from barlake.schemas import BAR_COLUMNS, MEASURES
 from barlake.session import materialize, run_dir
@@ -380,3 +381,13 @@ def backtested_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecasts_by_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's close forecast by four models, with the one that did best on held-out closes marked."""
     return choose_forecast_model(staged_winners(spark, tables_dir))
+
+
+def backtested_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades on the report's RSI lines over the served closes; each symbol's total gain is written beside them."""
+    folder = run_dir(spark, "signal-backtest")
+    closes = staged_winners(spark, tables_dir).where(is_number("close"))
+    signal_trades(standard.rsi(closes, 14)).write.parquet(f"{folder}/trades")
+    trades = spark.read.parquet(f"{folder}/trades")
+    total_gains(trades).write.parquet(f"{folder}/gains")
+    return trades
