@@ -60,7 +60,9 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: numbers of identifiers in fixed formats, and all spans."""
     found = pii.personal_data(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    # Not a filter by a function of (span, k): Spark takes a second parameter for the span's place in the array.
+    of_kind = lambda k: F.filter("base", lambda span: span["kind"] == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.as_text("base"), 256).alias("base_sha256"), pii.as_text("spans").alias("spans"))
 
 

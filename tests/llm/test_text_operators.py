@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, packing, pii, textarrays, toxicity, warc
+from barlake.llm import bpe, packing, pii, queries, textarrays, toxicity, warc
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n  x", "don't we'll 'really'", "é中文 　½", "a" * 5000, "ab " * 4000, "x <|endoftext|> y"]
@@ -144,6 +144,14 @@ def test_contexts_find_identifiers_without_a_format(spark):
     assert sorted(len(r.spans) for r in shared) == [0, 0, 0, *[1] * 31]
 
 
+def test_personal_data_is_counted_by_its_own_kind(spark, scratch_dir):
+    # Made up for the test: no address or number belongs to anyone.
+    rows = [(1, "a@b.example c@d.example e@f.example"), (2, "from 10.0.0.1 to 10.0.0.2, ask +1 202 555 0100"), (3, "card 4111 1111 1111 1111"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = queries.personal_data(spark, scratch_dir).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 0, 0, 0), (2, 0, 2, 0, 1), (3, 0, 0, 1, 0), (4, 0, 0, 0, 0)]
+
+
 def test_segments_are_the_maximal_ones():
     assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
