@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators import indicators, standard
+from barlake.operators import indicators, reports, standard
 from barlake.operators.sequence import CHUNK_ROWS_CONF, number_rows
 from barlake.schemas import CLEAN_BAR_SCHEMA
 
@@ -180,3 +180,18 @@ def test_hot_series_is_split_into_bounded_window_partitions(spark):
     finally:
         spark.conf.unset(CHUNK_ROWS_CONF)
     assert split == as_bag(indicators.technical_indicators(df).collect())
+
+
+def test_correlations_sum_the_rows_once(spark):
+    rng = np.random.default_rng(5)
+    values = rng.normal(1000, 1, size=(60, 3))
+    rows = [("A", *(None if (i + k) % 7 == 0 else float(v) for k, v in enumerate(row))) for i, row in enumerate(values)]
+    result = reports.correlation_matrix(spark.createDataFrame(rows, "symbol string, a double, b double, c double"), ["a", "b", "c"])
+    # Once for the sums, once for the means beside them.
+    assert result._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+    found = {(r.x, r.y): r.r for r in result.collect()}
+    assert len(found) == 9
+    for i, x in enumerate("abc"):
+        for j, y in enumerate("abc"):
+            both = np.array([(r[1 + i], r[1 + j]) for r in rows if r[1 + i] is not None and r[1 + j] is not None])
+            assert close_to(found[x, y], float(np.corrcoef(both.T)[0, 1]))
