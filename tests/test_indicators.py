@@ -182,6 +182,24 @@ def test_hot_series_is_split_into_bounded_window_partitions(spark):
     assert split == as_bag(indicators.technical_indicators(df).collect())
 
 
+def test_standard_recursions_write_bars_once_and_keep_them_out_of_python(spark, monkeypatch):
+    rows = bars(spark, [100 + (i * 37) % 11 for i in range(3000)], step=timedelta(hours=1))
+    written, write = [], standard.materialize
+
+    def counted(df, name):
+        assert name == "piece-starts" or "InPandas" not in df._jdf.queryExecution().toString()
+        written.append(write(df, name))
+        return written[-1]
+
+    monkeypatch.setattr(standard, "materialize", counted)
+    for indicator in (standard.rsi, standard.standard_indicators):
+        result = indicator(rows)
+        assert "InPandas" not in result._jdf.queryExecution().toString()
+        assert sum(w.count() >= 3000 for w in written) == 1
+        assert result.count() == 3000
+        written.clear()
+
+
 def test_correlations_sum_the_rows_once(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(1000, 1, size=(60, 3))
