@@ -8,11 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators import regression
+from barlake.operators import regression, sequence
 from barlake.operators.decomposition import seasonal_decompose
 from barlake.operators.forecasting import arima_forecast, css_coefficients, sarima_forecast
 from barlake.operators.reports import forecast_calendar
+from barlake.operators.sequence import CHUNK_ROWS_CONF
+from barlake.plans.enrich import enrich_bars
 from barlake.schemas import CLEAN_BAR_SCHEMA
+from barlake.streaming.reports import report_tables
+from conftest import as_bag
 
 
 def series(spark, values, symbol="S", start=datetime(2024, 1, 1), step=timedelta(days=1), volume=None):
@@ -149,3 +153,33 @@ def test_hash_split_is_stable_and_near_fraction(spark, small_tables):
     assert one.join(two.withColumnRenamed("part", "p2"), key).filter("part != p2").count() == 0
     share = one.filter("part = 'train'").count() / one.count()
     assert 0.75 < share < 0.85
+
+
+def test_fits_of_many_series_are_spread_over_all_cores(spark):
+    df = series(spark, [100 + (i * 37) % 11 for i in range(90)])
+    for forecast in (arima_forecast, sarima_forecast):
+        plan = forecast(df)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        fit = next(i for i, line in enumerate(plan) if "MapInPandas" in line)
+        assert "RepartitionByExpression [symbol" in plan[fit + 1] and f", {spark.sparkContext.defaultParallelism}" in plan[fit + 1]
+
+
+def test_models_do_not_depend_on_chunk_size(spark):
+    rng = np.random.default_rng(11)
+    df = series(spark, 100 + np.cumsum(rng.normal(size=150))).unionByName(series(spark, [5.0, 7.0] * 20, symbol="T"))
+    run = lambda: [as_bag(f.collect()) for period in (6, 7) for f in (seasonal_decompose(df, period), arima_forecast(df), sarima_forecast(df))]
+    whole = run()
+    spark.conf.set(CHUNK_ROWS_CONF, "40")
+    try:
+        assert run() == whole
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
+
+
+def test_reports_number_the_closes_once(spark, monkeypatch):
+    written, write = [], sequence.materialize
+    monkeypatch.setattr(sequence, "materialize", lambda df, name: written.append(name) or write(df, name))
+    served = enrich_bars(series(spark, [100 + (i * 37) % 11 for i in range(90)])).bars
+    tables = report_tables(served, period=7)
+    assert written == ["numbered-values"]
+    assert tables["seasonal_decompose"].count() == 90
+    assert tables["history_with_forecasts"].count() == 90 + 2 * 30
