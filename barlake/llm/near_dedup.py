@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.grouping import components, slice_of, with_group
 from barlake.llm.textarrays import mix, shingle_sets, text_chunks
-from barlake.session import materialize
+from barlake.session import materialize, small_batches
 
 BANDS, ROWS, BITS = 32, 6, 2
 HASHES = BANDS * ROWS
@@ -126,6 +126,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
+def _computed(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that Python workers make from texts, written; a worker holds few texts at a time."""
+    with small_batches(rows.sparkSession):
+        return materialize(rows, name)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """For every document its group of near-duplicates, named by the smallest doc_id in it.
 
@@ -140,7 +146,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Returns doc_id, n_shingles, component_id, kept.
     """
     spark = docs.sparkSession
-    found = materialize(signatures(docs, size).withColumn("part", slice_of(spark, "doc_id")), "signatures")
+    found = _computed(signatures(docs, size).withColumn("part", slice_of(spark, "doc_id")), "signatures")
     filled = found.where("n_shingles > 0").withColumn("best", F.col("doc_id"))
     sets = ["set_a", "set_b", "n_shingles"]
     same = materialize(with_group(filled.select("doc_id", "part", "best", *sets), sets, "part", "best").select("doc_id", F.col("best").alias("first")), "equal-sets")
@@ -152,12 +158,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     wanted = crowded.select("doc_id").distinct()
     texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"), "candidates")
-    marks = materialize(long_signatures(texts, size), "long-signatures")
+    marks = _computed(long_signatures(texts, size), "long-signatures")
     likely = estimated_similarity(F.col("sign_a"), F.col("sign_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
     pairs = crowded.where("leader < doc_id").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     pairs = pairs.join(marks.toDF("a", "sign_a"), "a").join(marks.toDF("b", "sign_b"), "b").where(likely).select("a", "b")
     pairs = materialize(pairs, "leader-pairs")
-    links = materialize(confirmed(pairs, texts, size, percent), "links")
+    links = _computed(confirmed(pairs, texts, size, percent), "links")
     groups = components(links)
 
     # Documents of one band that are still apart.
@@ -174,7 +180,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & sizes & likely & first)
     rest = rest.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
     rest = rest.join(pairs, ["a", "b"], "left_anti")
-    more = materialize(confirmed(rest, texts, size, percent), "links")
+    more = _computed(confirmed(rest, texts, size, percent), "links")
     groups = components(links.unionByName(more))
 
     own = same.join(groups.toDF("first", "component"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component")).distinct()

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,8 +132,11 @@ def _learn(docs: DataFrame) -> Model:
 
 
 def _best(docs: DataFrame, model: Model, extra: list[str]) -> DataFrame:
-    """Per document the number of words and its passages, best first: start and end in code points, and score."""
-    kinds = [*docs.select(*extra).dtypes, ("n_words", "long"), ("best", "double"), ("evidence", "double"), ("passages", "array<struct<start:long,end:long,score:double>>")]
+    """Per document the number of words, its score and its passages, best first: start and end in code points, and score.
+
+    All of it comes from one pass: a function over its result would need a second Python worker in every task.
+    """
+    kinds = [*docs.select(*extra).dtypes, ("n_words", "long"), ("best", "double"), ("evidence", "double"), ("score", "double"), ("passages", "array<struct<start:long,end:long,score:double>>")]
     passage = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +153,9 @@ def _best(docs: DataFrame, model: Model, extra: list[str]) -> DataFrame:
                     n_words.append(b - a)
                     evidence.append(model.evidence([x for _, _, x in found], b - a))
                     best.append(found[0][2] if found else 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(n_words, pa.int64()), pa.array(best, pa.float64()), pa.array(evidence, pa.float64()), pa.array(passages, pa.list_(passage))], [n for n, _ in kinds])
+            score = model.probability(np.array(evidence, float))
+            numbers = [pa.array(n_words, pa.int64()), *(pa.array(x, pa.float64()) for x in (best, evidence, score))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *numbers, pa.array(passages, pa.list_(passage))], [n for n, _ in kinds])
 
     return docs.select("text", *extra).mapInArrow(run, ", ".join(f"{n} {t}" for n, t in kinds))
 
@@ -217,21 +221,11 @@ def toxic_passages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels of both kinds all texts score below 0.5.  Returns doc_id, held_out (never learnt from),
     score, predicted, passages.
     """
-    model = fit(docs, labels)
-
-    found = _scored(docs, model, ["doc_id"])
+    found = _best(docs, fit(docs, labels), ["doc_id"])
     return found.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns, in one pass without a shuffle."""
     rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return _scored(rows, fit(docs, labels), ["row"]).where("score < 0.5").select("row.*")
-
-
-def _scored(docs: DataFrame, model: Model, extra: list[str]) -> DataFrame:
-    @F.pandas_udf("double")
-    def probability(evidence: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(evidence.to_numpy()))
-
-    return _best(docs, model, extra).withColumn("score", probability("evidence"))
+    return _best(rows, fit(docs, labels), ["row"]).where("score < 0.5").select("row.*")

@@ -9,10 +9,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 import corpus_pipeline
 from barlake.llm import content_sort, grouping, line_dedup, near_dedup, repeated_bytes, vector_search
+from barlake.session import BATCH_BYTES
 
 
 def made_up_texts() -> list[str | None]:
@@ -85,6 +87,21 @@ def test_near_duplicates(docs, texts, size):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs, size=size).collect()} == want
 
 
+def test_long_texts_are_compared_few_at_a_time(spark, monkeypatch):
+    # Made-up texts of 1 MB each, all in one partition.
+    long_docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    chunks, most = near_dedup.text_chunks, 2 * BATCH_BYTES
+
+    def checked(texts):
+        assert texts.nbytes <= most
+        return chunks(texts)
+
+    monkeypatch.setattr(near_dedup, "text_chunks", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert {r.component_id for r in near_dedup.near_duplicates(long_docs).collect()} == {0}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 @pytest.mark.parametrize("block", [20_000, 2])
 def test_repeated_strings(docs, texts, monkeypatch, block):
     monkeypatch.setattr(repeated_bytes, "BLOCK", block)

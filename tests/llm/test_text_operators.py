@@ -173,3 +173,7 @@ def test_toxic_words_are_learnt_and_held_out_texts_found(spark):
     assert got["score"].between(0, 1).all() and (got["predicted"][got["doc_id"] >= 900] == 0).all()
     none = toxicity.toxic_passages(both.select("doc_id", "text"), both.select("doc_id", "toxic").where("false"))
     assert none.where("predicted = 1").count() == 0
+    # Two Python steps in a row would keep twice as many workers, with all that they hold.
+    for scored in (toxicity.toxic_passages, toxicity.without_toxic):
+        plan = scored(both.select("doc_id", "text"), both.select("doc_id", "toxic"))._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall("MapInArrow|EvalPython", plan)) == 1
