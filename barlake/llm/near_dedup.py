near_duplicates: sign many texts at once, compare signatures by array functions

Symptom: Grouping near-duplicates used much more CPU time per gigabyte than hashing the texts and comparing the candidates need.
Evidence: The two most expensive stages computed signatures text by text in small NumPy steps, and compared pairs by one expression written out for each of 64 words, which the JVM runs without compiling.
Fix: Signatures are computed for up to a thousand texts at once. Pairs are compared by functions over the arrays, the dearest test last. Texts of pairs to confirm are read once per batch.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 602 -> 568 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7758 -> 2986 s, shuffle 18.96 -> 18.96 GB, spill 0.00 -> 0.00 GB, read 21.09 -> 21.09 GB, longest task 371 -> 52 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 15225 -> 2201 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 1880 -> 195 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -10,7 +10,6 @@ Documents that share a band with others get a longer signature as well, which le
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.grouping import components, slice_of, with_group
-from barlake.llm.textarrays import mix, shingle_sets, text_chunks
+from barlake.llm.textarrays import mix, shingle_sets, shingles, text_chunks
 from barlake.session import materialize, small_batches
 
 BANDS, ROWS, BITS = 32, 6, 2
 HASHES = BANDS * ROWS
-BLOCK = 256
+#: Texts whose minima are computed at once.
+TEXTS = 1000
 #: Estimates stray from the true similarity by 0.034 in the mean; six times that is allowed.
 SLACK = 0.2
 #: Documents that share a band with others get longer signatures, whose estimates stray by 0.0105; five times that is allowed.
@@ -37,20 +37,37 @@ def _functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(low: np.ndarray) -> np.ndarray:
-    """The low bits of (mixed) minima, packed into 64-bit words."""
+    """The low bits of each row's (mixed) minima, packed into 64-bit words."""
     places = np.arange(0, 64, BITS, dtype=np.uint64)
-    bits = (mix(low + np.uint64(1)) & np.uint64(2**BITS - 1)).reshape(-1, len(places))
-    return (bits << places).sum(axis=1, dtype=np.uint64)
+    bits = (mix(low + np.uint64(1)) & np.uint64(2**BITS - 1)).reshape(len(low), -1, len(places))
+    return (bits << places).sum(axis=2, dtype=np.uint64)
 
 
-def _minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-    low = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    for k in range(0, len(short), BLOCK):
-        hashed = short[k : k + BLOCK] * factors
-        hashed += shifts
-        np.minimum(low, hashed.min(axis=0), out=low)
-    return low
+def _minima(short: np.ndarray, bounds: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Each set's least value (a row) of each hash function (a column); `bounds` are those of the sets in `short`."""
+    filled = np.diff(bounds) > 0
+    starts = bounds[:-1][filled]
+    low, hashed = np.full((len(factors), len(filled)), 0xFFFFFFFF, np.uint32), np.empty_like(short)
+    for k in range(len(factors)):
+        np.multiply(short, factors[k], out=hashed)
+        hashed += shifts[k]
+        low[k, filled] = np.minimum.reduceat(hashed, starts)
+    return low.T.astype(np.uint64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS))
+
+
+def _short(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(32)).astype(np.uint32)
+
+
+def _lists(rows: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    """The rows of a matrix as lists, null where `missing`."""
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(bounds, rows.ravel().view(np.int64), mask=None if missing is None else pa.array(missing))
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -60,20 +77,16 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, shifts = _functions(HASHES, 5)
         weights = np.random.default_rng(6).integers(0, 1 << 64, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-        for batch in batches:
-            counts, sums, bands, packed = [], [], [], []
-            for _, _, data, offsets in text_chunks(batch.column(1)):
-                for own in shingle_sets(data, offsets, size):
-                    counts.append(len(own))
-                    sums.append((own.sum(dtype=np.uint64), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
-                    low = _minima(own, factors, shifts).astype(np.uint64)
-                    bands.append(mix((low.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64)))
-                    packed.append(_packed(low))
-            none = np.array(counts) == 0
-            lists = lambda rows: pa.array([None if n else r.view(np.int64) for r, n in zip(rows, none)], pa.list_(pa.int64()))
-            named = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(named[:, 0]), pa.array(named[:, 1]), lists(bands), lists(packed)]
-            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in schema.split(", ")])
+        for part in _parts(batches):
+            for first, end, data, offsets in text_chunks(part.column(1)):
+                runs, bounds = shingles(data, offsets, size)
+                sizes = np.diff(bounds)
+                sums = [np.concatenate([[np.uint64(0)], np.cumsum(h)]) for h in (runs, mix(runs ^ np.uint64(0x5851F42D4C957F2D)))]
+                named = [pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
+                low = _minima(_short(runs), bounds, factors, shifts)
+                bands = mix((low.reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64))
+                columns = [part.column(0).slice(first, end - first), pa.array(sizes), *named, _lists(bands, sizes == 0), _lists(_packed(low), sizes == 0)]
+                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in schema.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
@@ -82,25 +95,31 @@ def long_signatures(texts: DataFrame, size: int) -> DataFrame:
     """Signatures of `LONG_HASHES` minima, as `long_signature`, for documents whose sets are not empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        functions = _functions(LONG_HASHES, 7)
-        for batch in batches:
-            packed = [
-                _packed(_minima(own, *functions).astype(np.uint64)).view(np.int64)
-                for _, _, data, offsets in text_chunks(batch.column(1))
-                for own in shingle_sets(data, offsets, size)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.list_(pa.int64()))], ["doc_id", "long_signature"])
+        factors, shifts = _functions(LONG_HASHES, 7)
+        word = 64 // BITS
+        for part in _parts(batches):
+            for first, end, data, offsets in text_chunks(part.column(1)):
+                runs, bounds = shingles(data, offsets, size)
+                short = _short(runs)
+                words = [_packed(_minima(short, bounds, factors[k : k + word], shifts[k : k + word])) for k in range(0, LONG_HASHES, word)]
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, end - first), _lists(np.hstack(words))], ["doc_id", "long_signature"])
 
     return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, long_signature array<long>")
 
 
 def estimated_similarity(a: Column, b: Column, hashes: int = HASHES) -> Column:
-    """Similarity of two signatures: share of equal bit groups, less those equal by chance."""
-    words = hashes * BITS // 64
-    differ = lambda k: a[k].bitwiseXOR(b[k])
-    unequal = [F.bit_count(differ(k).bitwiseOR(F.shiftrightunsigned(differ(k), 1)).bitwiseAND(F.lit(0x5555555555555555))) for k in range(words)]
+    """Similarity of two signatures: share of equal bit groups, less those equal by chance.
+
+    Functions over the arrays keep the expression small; written out for each word, it is too long for the JVM to compile.
+    """
+
+    def unequal(x: Column, y: Column) -> Column:
+        differ = x.bitwiseXOR(y)
+        return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    total = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda so_far, n: so_far + n)
     chance = 0.5**BITS
-    return (1 - reduce(Column.__add__, unequal) / F.lit(float(hashes)) - chance) / (1 - chance)
+    return (1 - total / F.lit(float(hashes)) - chance) / (1 - chance)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -108,18 +127,19 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
+    def sets(ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The set of each row's text; a text that several rows have is read once."""
+        _, first, which = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+        own = [s for _, _, data, offsets in text_chunks(texts.take(pa.array(first))) for s in shingle_sets(data, offsets, size)]
+        return (own[k] for k in which.tolist())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, its_set = None, None
         for batch in batches:
+            a, b, text_a, text_b = batch.columns
             linked = []
-            for k, b in enumerate(batch.column(1).to_pylist()):
-                sets = []
-                for column in (2, 3) if b != last else (2,):
-                    _, _, data, offsets = next(text_chunks(batch.column(column).slice(k, 1)))
-                    sets.append(next(shingle_sets(data, offsets, size)))
-                last, its_set = b, sets[1] if len(sets) > 1 else its_set
-                common = len(np.intersect1d(sets[0], its_set, assume_unique=True))
-                linked.append(100 * common >= percent * (len(sets[0]) + len(its_set) - common))
+            for one, other in zip(sets(a, text_a), sets(b, text_b)):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
@@ -172,12 +192,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     apart = materialize(members.join(split, "band").join(kept.join(marks, "doc_id"), "doc_id"), "apart")
     a, b = (apart.toDF(*(f"{c}_{side}" for c in apart.columns)) for side in "ab")
-    likely = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
-    likely &= estimated_similarity(F.col("long_signature_a"), F.col("long_signature_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
-    # Sets of too unequal sizes cannot be that similar; a pair is taken in the first band that it shares.
+    near = estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - SLACK
+    likely = estimated_similarity(F.col("long_signature_a"), F.col("long_signature_b"), LONG_HASHES) >= percent / 100 - LONG_SLACK
+    # Sets of too unequal sizes cannot be that similar; a pair is taken in the first band that it shares.  The dearest test comes last.
     sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
     first = F.array_intersect("bands_a", "bands_b")[0] == F.col("band_a")
-    rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & sizes & likely & first)
+    rest = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("component_a") < F.col("component_b")) & sizes & near & first & likely)
     rest = rest.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
     rest = rest.join(pairs, ["a", "b"], "left_anti")
     more = _computed(confirmed(rest, texts, size, percent), "links")

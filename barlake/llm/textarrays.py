@@ -242,20 +242,35 @@ def blank_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False) ->
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Per text the sorted distinct hashes of its runs of `size` words, A-Z in lower case.
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text's runs of `size` words, A-Z in lower case, text after text, and where each text's begin (and the last ones end).
 
     A text of fewer words is one run; a text without words has none.
     """
     starts, ends, first = blank_words(data, offsets)
     words = SpanHasher(_LOWER[data])(starts, ends)
     factors = _power_table(0xC2B2AE3D27D4EB4F, size + 1)[1 : size + 1]
-    runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
-    for k in range(size):
-        runs += words[k : k + len(runs)] * factors[k]
+    runs = np.zeros(len(words), np.uint64)
+    for k in range(min(size, len(words))):
+        runs[: len(words) - k] += words[k:] * factors[k]
     runs = mix(runs)
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        if b - a >= size:
-            yield np.unique(runs[a : b - size + 1])
-        else:
-            yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True, dtype=np.uint64) + np.uint64(b - a)) if b > a else words[a:b]
+    n_words = np.diff(first)
+    for k in np.flatnonzero((n_words > 0) & (n_words < size)).tolist():
+        few = words[first[k] : first[k + 1]]
+        runs[first[k]] = mix((few * factors[: len(few)]).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(few)))[0]
+    n_runs = np.where(n_words < size, np.minimum(n_words, 1), n_words - size + 1)
+    hashes = runs[ragged(n_runs, first[:-1])]
+    bounds = np.concatenate([[0], np.cumsum(n_runs)])
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[a:b].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    new[bounds[:-1][n_runs > 0]] = True
+    return hashes[new], np.concatenate([[0], np.cumsum(new)])[bounds]
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The hashes of :func:`shingles`, one array for each text."""
+    hashes, bounds = shingles(data, offsets, size)
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        yield hashes[a:b].copy()

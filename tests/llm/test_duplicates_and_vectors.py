@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 import corpus_pipeline
-from barlake.llm import content_sort, grouping, line_dedup, near_dedup, repeated_bytes, vector_search
+from barlake.llm import content_sort, grouping, line_dedup, near_dedup, repeated_bytes, textarrays, vector_search
 from barlake.session import BATCH_BYTES
 
 
@@ -87,6 +87,27 @@ def test_near_duplicates(docs, texts, size):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs, size=size).collect()} == want
 
 
+def test_signatures_do_not_depend_on_the_texts_beside_them(spark):
+    # Made-up texts, some without words or with fewer words than a run, and rows that share an id or have none.
+    texts = ["a b c d a b c d", None, "", " \t", "one", "A b", "a b c d a b c d", "é x\n", *(f"{k} words {k % 3} of {k}" for k in range(30))]
+    rows = [(None if k == 5 else k // 2, t) for k, t in enumerate(texts)]
+    together, alone = (spark.createDataFrame(rows, "doc_id long, text string").repartition(n) for n in (1, len(rows)))
+    for made in (near_dedup.signatures, near_dedup.long_signatures):
+        assert Counter(map(str, made(together, 3).collect())) == Counter(map(str, made(alone, 3).collect()))
+    runs, bounds = textarrays.shingles(np.frombuffer(b"a b a b one", np.uint8), np.array([0, 8, 8, 11]), 2)
+    assert bounds.tolist() == [0, 2, 2, 3] and runs[0] < runs[1]
+
+
+def test_estimates_are_right_and_short_to_write(spark):
+    numbers = np.random.default_rng(5).integers(0, 4, (2, near_dedup.LONG_HASHES))
+    numbers[1, ::2] = numbers[0, ::2]
+    packed = (numbers.astype(np.uint64).reshape(2, -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+    of = lambda n: near_dedup.estimated_similarity(F.col("a"), F.col("b"), n)
+    got = spark.createDataFrame([packed.tolist()], "a array<long>, b array<long>").select(of(near_dedup.LONG_HASHES)).first()[0]
+    assert got == pytest.approx(((numbers[0] == numbers[1]).mean() - 0.25) / 0.75)
+    assert len(str(of(near_dedup.LONG_HASHES))) < len(str(of(near_dedup.HASHES))) + 10
+
+
 def test_long_texts_are_compared_few_at_a_time(spark, monkeypatch):
     # Made-up texts of 1 MB each, all in one partition.
     long_docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1_000_000).alias("text"))
