nearest_vectors: compare columns for all candidates of a block at once

Symptom: Searching nearest vectors spent most of its CPU time in Python workers.
Evidence: The search within lists took 15 of about 20 task seconds. After the first columns nearly all candidates stay, and each further block of columns was gathered pair by pair.
Fix: While many candidates stay, a block of columns is compared by one matrix product; the few that are left are compared pair by pair as before. The fit on the driver holds fewer distances at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 553 -> 284 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 10031 -> 1301 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 247 -> 16 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 341 -> 284 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -21,6 +21,8 @@ from barlake.session import materialize
 #: Vectors on which centres and the number of visited lists are fitted, and centres at most.
 SAMPLE, CENTRES = 20_000, 2048
 COLUMNS = 16
+#: Share of candidates up to which they are compared pair by pair.
+FEW = 1 / 16
 #: Width of the test in standard errors, and share of a sample's neighbours that visited lists must hold.
 ERROR, REACH = 3.0, 0.99
 #: Vectors, and queries, of a list that one task holds at once.
@@ -45,7 +47,9 @@ class Index:
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
+    found = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1)
+    found -= 2 * a @ b.T
+    return np.maximum(found, 0, out=found)
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -80,7 +84,7 @@ def fit(vectors: DataFrame, count: int, k: int) -> Index:
     if n_centres > 1:
         asked = index.ask(raw[:: max(1, len(raw) // 500)])
         near = max(2, -(-k * len(sample) // max(count, 1)))
-        best = np.argpartition(_distances(asked, sample), near, axis=1)[:, :near]
+        best = np.concatenate([np.argpartition(_distances(asked[k : k + 50], sample), near, axis=1)[:, :near].copy() for k in range(0, len(asked), 50)])
         own = _distances(sample, centres).argmin(axis=1)
         order = _distances(asked, centres).argsort(axis=1).argsort(axis=1)
         index.visits = 1 + int(np.quantile(np.take_along_axis(order, own[best], axis=1), REACH))
@@ -88,16 +92,25 @@ def fit(vectors: DataFrame, count: int, k: int) -> Index:
 
 
 def scan(queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) positions that no test rules out; bounds: squared distances beyond which vectors don't matter."""
-    size, done = queries.shape[1], COLUMNS
-    partial = _distances(queries[:, :done], vectors[:, :done])
+    """(query, vector) positions that no test rules out; bounds: squared distances beyond which vectors don't matter.
+
+    While many candidates stay, a block of columns is compared for all pairs by one matrix product; for the few that are left, pair by pair.
+    """
+    size, done = queries.shape[1], 0
     limit = lambda d: d / size * (1 + ERROR / d**0.5) ** 2 if d < size else 1 + 1e-9
-    q, v = np.nonzero(partial <= (bounds * limit(min(done, size)))[:, None])
+    rounding = 1e-12 * ((queries**2).sum(axis=1).max(initial=0) + (vectors**2).sum(axis=1).max(initial=0))
+    partial, stays = np.zeros((len(queries), len(vectors))), np.ones((len(queries), len(vectors)), bool)
+    while done < size and np.count_nonzero(stays) > FEW * stays.size:
+        until = min(done + COLUMNS, size)
+        partial += _distances(queries[:, done:until], vectors[:, done:until])
+        stays &= partial <= (bounds * limit(until) + rounding)[:, None]
+        done = until
+    q, v = np.nonzero(stays)
     left = partial[q, v]
     while done < size and len(q):
         until = min(done + COLUMNS, size)
         left = left + ((queries[q, done:until] - vectors[v, done:until]) ** 2).sum(axis=1)
-        stays = left <= bounds[q] * limit(until)
+        stays = left <= bounds[q] * limit(until) + rounding
         q, v, left, done = q[stays], v[stays], left[stays], until
     return q, v
 

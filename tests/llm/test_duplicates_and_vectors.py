@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,22 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(frame.where("vec_id >= 900 and vec_id < 904"), frame["vec_id"] > 0).count() == 0
 
 
+def test_scan_keeps_what_is_near_and_holds_few_bytes_a_pair():
+    random_numbers = np.random.default_rng(6)
+    queries, vectors = random_numbers.normal(size=(64, 65)), random_numbers.normal(size=(500, 65))
+    vectors[:50] = queries[:50]
+    distances = ((queries[:, None] - vectors) ** 2).sum(axis=2)
+    for bound in (1e-9, 60.0, 130.0, np.inf):
+        tracemalloc.start()
+        q, v = vector_search.scan(queries, np.full(64, bound), vectors)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        near = set(zip(*np.nonzero(distances <= bound)))
+        assert set(zip(q, v)) <= near and len(q) >= 0.99 * len(near)
+        assert most < 100 * distances.size
+    assert len(vector_search.scan(queries[:0], np.zeros(0), vectors)[0]) == len(vector_search.scan(queries, np.zeros(64), vectors[:0])[0]) == 0
+
+
 def test_equal_queries_do_not_meet_in_one_task(spark, monkeypatch):
     vectors = np.random.default_rng(4).normal(size=(900, 24)).astype(np.float32)
     vectors[300:600] = vectors[299]
